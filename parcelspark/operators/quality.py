@@ -148,3 +148,28 @@ def failures_from(violations: DataFrame, carrier: str) -> DataFrame:
         .agg(F.array_sort(F.collect_set(F.concat_ws(": ", "check", "column_name"))).alias("problems"))
         .select("source_path", F.lit(carrier).alias("carrier"), "problems")
     )
+
+
+def schema_drift(classified_files: DataFrame) -> DataFrame:
+    """Per file with a carrier and a header: missing and added names, or a pure reordering.
+
+    The expected header of a carrier is the one most of its files share
+    (ties: the smallest list).  Names are compared after trimming.  Clean
+    files are absent from the result.
+    """
+    files = classified_files.filter(F.col("carrier").isNotNull() & F.col("header_cells").isNotNull()).select(
+        "source_path", "carrier",
+        F.transform("header_cells", lambda h: F.regexp_replace(h, r"(?U)^\s+|\s+$", "")).alias("header"),
+    )
+    counts = files.groupBy("carrier", "header").count()
+    expected = counts.groupBy("carrier").agg(
+        F.max_by("header", F.struct("count", F.lit(0) - F.size("header"))).alias("expected")
+    )
+    joined = files.join(expected, "carrier")
+    missing = F.array_except("expected", "header")
+    added = F.array_except("header", "expected")
+    out = joined.select(
+        "source_path", "carrier", missing.alias("missing"), added.alias("added"),
+        ((F.size(missing) == 0) & (F.size(added) == 0) & (F.col("header") != F.col("expected"))).alias("reordered"),
+    )
+    return out.filter((F.size("missing") > 0) | (F.size("added") > 0) | F.col("reordered"))
