@@ -91,3 +91,145 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame
     """Keep the first row per key under ``order`` (ranking window)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def file_stem(name: Column) -> Column:
+    """File name without its last extension."""
+    return F.regexp_extract(name, r"^(.*?)(\.[^.]*)?$", 1)
+
+
+def catalog(files: DataFrame) -> DataFrame:
+    """Archive and inbox files without lock, hidden and system files; with
+    zone, carrier folder and the size of each file's identical-bytes group.
+
+    The group size is a grouped count joined back (not a window), so a hash
+    shared by very many copies does not end up in one task.
+    """
+    kept = files.filter(~is_ignored_name(F.col("file_name"))).select(
+        "source_path",
+        F.split("source_path", "/")[0].alias("zone"),
+        F.when(F.col("source_path").startswith("archive/"), F.split("source_path", "/")[1]).alias("carrier_folder"),
+        "file_name", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
+        F.lower("content_sha256").alias("content_sha256"),
+    )
+    groups = kept.groupBy("content_sha256").agg(F.count(F.lit(1)).alias("duplicate_group"))
+    return kept.join(groups, "content_sha256").select(
+        "source_path", "zone", "carrier_folder", "file_name", "size_bytes", "modified_at", "content_sha256",
+        "duplicate_group")
+
+
+def _month_ok(m: Column) -> Column:
+    return (m >= 1) & (m <= 12)
+
+
+def _rule(stem: Column, pattern: str, year_group: int | None, month_group: int, century: bool = False,
+          folder_year: Column | None = None) -> Column:
+    """'YYYY-MM' from one filename rule, or null when it does not match or the month is invalid."""
+    matched = stem.rlike(pattern)
+    month = F.regexp_extract(stem, pattern, month_group).try_cast("int")
+    if year_group is None:
+        year = folder_year
+    else:
+        year = F.regexp_extract(stem, pattern, year_group).try_cast("int")
+        if century:
+            year = year + F.lit(2000)
+    return F.when(matched & _month_ok(month) & year.isNotNull(),
+                  F.format_string("%04d-%02d", year, month))
+
+
+def period_from_filename(files: DataFrame) -> DataFrame:
+    """Month of each classified file from its name, by per-carrier rules.
+
+    ``files`` has source_path, file_name and carrier.  Rules per carrier are
+    tried in order; the first valid one wins and is named in ``rule``.
+    """
+    stem = file_stem(F.col("file_name"))
+    folder_year = F.regexp_extract("source_path", r"/((?:19|20)[0-9]{2})/", 1)
+    folder_year = folder_year.try_cast("int")
+    rules = {
+        "correos": [("F<YYMM>", _rule(stem, r"F([0-9]{2})([0-9]{2})(?![0-9])", 1, 2, century=True)),
+                    ("YYYY_MM", _rule(stem, r"((?:19|20)[0-9]{2})_([0-9]{2})(?![0-9])", 1, 2))],
+        "ups": [("_MMDDYY", _rule(stem, r"_([0-9]{2})[0-9]{2}([0-9]{2})$", 2, 1, century=True))],
+        "spring": [("_YYMMDDHHMM", _rule(stem, r"_([0-9]{2})([0-9]{2})[0-9]{6}$", 1, 2, century=True))],
+        "wwex": [("YYYY_MM", _rule(stem, r"^((?:19|20)[0-9]{2})_([0-9]{2})(?![0-9])", 1, 2)),
+                 ("ISO date", _rule(stem, r"((?:19|20)[0-9]{2})-([0-9]{2})-[0-9]{2}", 1, 2))],
+        "royalmail": [("YYYYMMDD", _rule(stem, r"^((?:19|20)[0-9]{2})([0-9]{2})[0-9]{2}", 1, 2))],
+        "seitrans": [("YYYY_MM", _rule(stem, r"((?:19|20)[0-9]{2})_([0-9]{2})(?![0-9])", 1, 2)),
+                     ("MM prefix", _rule(stem, r"^([0-9]{2})(?![0-9])", None, 1, folder_year=folder_year))],
+        "dachser": [("YYYY_MM", _rule(stem, r"((?:19|20)[0-9]{2})_([0-9]{2})(?![0-9])", 1, 2)),
+                    ("MM prefix", _rule(stem, r"^([0-9]{2})(?![0-9])", None, 1, folder_year=folder_year))],
+    }
+    period, rule = None, None
+    for carrier, carrier_rules in rules.items():
+        for name, value in carrier_rules:
+            cond = (F.col("carrier") == carrier) & value.isNotNull()
+            period = F.when(cond, value) if period is None else period.when(cond, value)
+            rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
+    return files.select("source_path", "carrier", period.alias("period"),
+                        F.coalesce(rule, F.lit("none")).alias("rule"))
+
+
+def select_period_files(files: DataFrame, carrier: str | None = None, period: str | None = None) -> DataFrame:
+    """Files a monthly load reads: those of ``period``, else of each carrier's newest month folder."""
+    parts = folder_parts(F.col("source_path"))
+    cands = files.filter(parts["matches"] & ~is_ignored_name(F.col("file_name"))).select(
+        "source_path", "file_name", parts["carrier"].alias("carrier"),
+        F.concat(parts["year"], F.lit("-"), parts["month"]).alias("period"),
+        carrier_by_name(F.col("file_name")).alias("by_name"),
+    ).filter(F.col("by_name") == F.col("carrier"))
+    if carrier is not None:
+        cands = cands.filter(F.col("carrier") == carrier)
+    if period is not None:
+        chosen = cands.filter(F.col("period") == period)
+    else:
+        newest = cands.groupBy("carrier").agg(F.max("period").alias("period"))
+        chosen = cands.join(newest, ["carrier", "period"], "left_semi")
+    return chosen.orderBy("file_name").select("source_path", "carrier", "period")
+
+
+def with_suffix(name: Column, n: Column) -> Column:
+    """'a.xlsx' → 'a (n).xlsx' for n ≥ 2; the name itself for n = 1."""
+    base = F.regexp_extract(name, r"^(.*?)(\.[^.]*)?$", 1)
+    ext = F.regexp_extract(name, r"^(.*?)(\.[^.]*)?$", 2)
+    return F.when(n >= 2, F.concat(base, F.lit(" ("), n.cast("string"), F.lit(")"), ext)).otherwise(name)
+
+
+def plan_placement(incoming: DataFrame, catalog_files: DataFrame) -> DataFrame:
+    """Target folder, action and quarantine name of each incoming file.
+
+    ``incoming`` has source_path, file_name, content_sha256, carrier and period.
+    """
+    target = F.when(F.col("carrier").isNotNull() & F.col("period").isNotNull(), F.concat(
+        F.lit("archive/"), F.col("carrier"), F.lit("/"), month_folder(F.col("period")), F.lit("/"),
+        F.col("file_name")))
+    planned = incoming.select("*", target.alias("target_path"))
+    held = catalog_files.select(F.col("source_path").alias("target_path"),
+                                F.lower("content_sha256").alias("held_hash"))
+    joined = planned.join(held, "target_path", "left")
+    action = (
+        F.when(F.col("target_path").isNull(), F.lit("unplaced"))
+        .when(F.col("held_hash").isNull(), F.lit("placed"))
+        .when(F.col("held_hash") == F.lower("content_sha256"), F.lit("already-held"))
+        .otherwise(F.lit("conflict"))
+    )
+    acted = joined.select("source_path", "file_name", "target_path", action.alias("action"))
+    quarantined = acted.filter(F.col("action").isin("conflict", "unplaced"))
+    nth = F.row_number().over(Window.partitionBy("file_name").orderBy("source_path"))
+    names = quarantined.select("source_path", F.concat(F.lit("quarantine/"), with_suffix(F.col("file_name"), nth))
+                               .alias("quarantine_path"))
+    return acted.join(names, "source_path", "left").select("source_path", "target_path", "action", "quarantine_path")
+
+
+def dedupe_files(catalog_files: DataFrame) -> DataFrame:
+    """Keep/drop plan for byte-identical files: deepest path, then shortest name, then smallest path."""
+    depth = F.size(F.split("source_path", "/"))
+    ranked = catalog_files.select("source_path", "content_sha256", "file_name", depth.alias("depth"))
+    best = ranked.groupBy("content_sha256").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by("source_path", F.struct(-F.col("depth"), F.length("file_name"), F.col("source_path")))
+        .alias("kept_path"),
+    ).filter(F.col("copies") >= 2)
+    return ranked.join(best, "content_sha256").select(
+        "source_path", "content_sha256",
+        F.when(F.col("source_path") == F.col("kept_path"), F.lit("keep")).otherwise(F.lit("drop")).alias("action"),
+        "kept_path")

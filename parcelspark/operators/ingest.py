@@ -115,8 +115,8 @@ def infer_date_order(charges: DataFrame) -> DataFrame:
             F.struct(F.lit(i).alias("col_pos"), clean_text(c).alias("v")) for i, c in enumerate(UPS_DATE_COLUMNS)
         ])).alias("d"),
     ).select("source_path", "row_no", "d.col_pos", "d.v").filter(F.col("v").isNotNull())
-    a = F.regexp_extract("v", _SLASH_DATE, 1).cast("int")
-    b = F.regexp_extract("v", _SLASH_DATE, 2).cast("int")
+    a = F.regexp_extract("v", _SLASH_DATE, 1).try_cast("int")
+    b = F.regexp_extract("v", _SLASH_DATE, 2).try_cast("int")
     vote = F.when(~F.col("v").rlike(_SLASH_DATE), None).when(a > 12, F.lit(True)).when(b > 12, F.lit(False))
     voted = stacked.select("*", vote.alias("vote"))
     first_vote = (
