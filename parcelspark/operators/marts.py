@@ -17,8 +17,11 @@ from parcelspark.functions.util import year_month
 from parcelspark.operators.conform import CURRENCIES
 
 CM = ["carrier", "year_month"]
-# Window over a small aggregated frame (carriers × months at most).
-WHOLE_AGGREGATE = Window.partitionBy()
+
+
+def whole_aggregate() -> Window:
+    """A window over a whole, already aggregated frame (carriers × months at most)."""
+    return Window.partitionBy()
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -250,8 +253,8 @@ def kpi_share_of_total(shipments: DataFrame) -> DataFrame:
                                            F.sum("total_net_eur").alias("gross_cost"))
     return per.select(
         "carrier", "shipments", "gross_cost",
-        ratio(F.col("shipments"), F.sum("shipments").over(WHOLE_AGGREGATE)).alias("pct_shipments"),
-        ratio(F.col("gross_cost"), F.sum("gross_cost").over(WHOLE_AGGREGATE)).alias("pct_cost"),
+        ratio(F.col("shipments"), F.sum("shipments").over(whole_aggregate())).alias("pct_shipments"),
+        ratio(F.col("gross_cost"), F.sum("gross_cost").over(whole_aggregate())).alias("pct_cost"),
     )
 
 
@@ -294,8 +297,8 @@ def kpi_year_over_year(shipments: DataFrame) -> DataFrame:
     with_year = j.select("*", year.alias("_y"))
     bounds = with_year.select(
         "*",
-        F.min(F.when(F.col("shipments").isNotNull(), F.col("_y"))).over(WHOLE_AGGREGATE).alias("_first"),
-        F.max(F.when(F.col("shipments").isNotNull(), F.col("_y"))).over(WHOLE_AGGREGATE).alias("_last"),
+        F.min(F.when(F.col("shipments").isNotNull(), F.col("_y"))).over(whole_aggregate()).alias("_first"),
+        F.max(F.when(F.col("shipments").isNotNull(), F.col("_y"))).over(whole_aggregate()).alias("_last"),
     )
     kept = bounds.filter((F.col("_y") >= F.col("_first")) & (F.col("_y") <= F.col("_last")))
     g = F.coalesce(F.col("gross_cost"), F.lit(0.0))
@@ -320,8 +323,8 @@ def kpi_period_to_date(shipments: DataFrame) -> DataFrame:
     # Calendar years span all carriers' shipments; one row per carrier, so the window is tiny.
     spans = per_carrier.select(
         "carrier",
-        F.year(F.min("lo").over(WHOLE_AGGREGATE)).alias("y0"),
-        F.year(F.max("hi").over(WHOLE_AGGREGATE)).alias("y1"),
+        F.year(F.min("lo").over(whole_aggregate())).alias("y0"),
+        F.year(F.max("hi").over(whole_aggregate())).alias("y1"),
     )
     dense = spans.select("carrier", calendar_days(F.col("y0"), F.col("y1")).alias("date"))
     filled = dense.join(daily, ["carrier", "date"], "left").select(
@@ -409,3 +412,17 @@ def report_refund_drilldown(shipments: DataFrame, refunds: DataFrame) -> DataFra
     return refunds.select("carrier", "shipment_id", "posting_date", "total_net_eur", "source_file").join(
         orig, ["carrier", "shipment_id"], "left"
     )
+
+
+# Reference SQL (DuckDB) over views ``shipments`` and ``refunds`` of the facts.
+NET_COST_BY_CARRIER_MONTH_SQL = """
+WITH g AS (SELECT carrier, strftime(posting_date, '%Y-%m') AS year_month, sum(total_net_eur) AS gross
+           FROM shipments GROUP BY ALL),
+     r AS (SELECT carrier, strftime(posting_date, '%Y-%m') AS year_month, sum(total_net_eur) AS refund
+           FROM refunds GROUP BY ALL)
+SELECT coalesce(g.carrier, r.carrier) AS carrier, coalesce(g.year_month, r.year_month) AS year_month,
+       coalesce(gross, 0) AS gross_cost, coalesce(refund, 0) AS refund_total,
+       coalesce(gross, 0) + coalesce(refund, 0) AS net_cost,
+       CASE WHEN coalesce(gross, 0) <> 0 THEN -coalesce(refund, 0) / gross END AS refund_rate
+FROM g FULL OUTER JOIN r ON g.carrier = r.carrier AND g.year_month = r.year_month
+"""

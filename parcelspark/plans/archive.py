@@ -167,3 +167,28 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = I.ingest_seur(read_table(spark, data_dir, "seur_lines"), _files(spark, data_dir)).lines.drop("period")
     history = I.distinct_positions(read_table(spark, data_dir, "seur_lines"))
     return L.reconcile(parsed, history, ["source_path", "row_no"])
+
+
+# Reference SQL (DuckDB, over the stored tables as views).
+PERIOD_FROM_CONTENT_SQL = """
+SELECT source_path,
+       CASE WHEN count(DISTINCT strftime(fecha_factura, '%Y-%m')) = 1
+            THEN max(strftime(fecha_factura, '%Y-%m')) END AS period,
+       count(DISTINCT strftime(fecha_factura, '%Y-%m')) AS months
+FROM seur_lines
+GROUP BY source_path
+"""
+
+FILE_CATALOG_SQL = """
+WITH kept AS (
+  SELECT * FROM invoice_files
+  WHERE NOT (starts_with(file_name, '~$') OR starts_with(file_name, '.')
+             OR lower(file_name) LIKE '%.tmp' OR file_name = 'Thumbs.db')
+)
+SELECT source_path,
+       split_part(source_path, '/', 1) AS zone,
+       CASE WHEN starts_with(source_path, 'archive/') THEN split_part(source_path, '/', 2) END AS carrier_folder,
+       file_name, size_bytes, modified_at, lower(content_sha256) AS content_sha256,
+       count(*) OVER (PARTITION BY lower(content_sha256)) AS duplicate_group
+FROM kept
+"""

@@ -143,3 +143,18 @@ def enrich_carrier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.select("source_path", "row_no", "destino", "dest_province", "dest_community", "dest_country",
                       "origen", "origin_province", "codigo_cliente_consolidado", "client_alias")
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# simpler lookups return; tests compare the Spark jobs with it.
+SERVICE_COUNTS_SQL = """
+SELECT nombre_completo_servicio, count(*) AS lines
+FROM seur_lines
+GROUP BY nombre_completo_servicio
+ORDER BY lines DESC, nombre_completo_servicio ASC NULLS LAST
+"""
+
+DISTINCT_CUSTOMERS_SQL = """
+SELECT DISTINCT codigo_cliente_consolidado, alias_razon_social, destinatario
+FROM seur_lines
+"""

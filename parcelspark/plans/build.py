@@ -86,8 +86,9 @@ def refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(spark, data_dir).refunds
 
 
-PUBLISH_ORDER = [F.col("posting_date").asc_nulls_last(), F.col("carrier").asc_nulls_last(),
-                 F.col("shipment_id").asc_nulls_last()]
+def publish_order() -> list:
+    """Published facts are sorted by posting date, carrier and shipment id, nulls last."""
+    return [F.col(c).asc_nulls_last() for c in ("posting_date", "carrier", "shipment_id")]
 
 
 def persist_routed(routed: DataFrame) -> DataFrame:

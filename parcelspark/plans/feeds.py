@@ -321,3 +321,21 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     all_problems = F.coalesce(F.col("problems"), F.array().cast("array<string>"))
     return joined.select("source_path", "carrier", (F.size(all_problems) == 0).alias("passed"),
                          all_problems.alias("problems"))
+
+
+# Reference SQL (DuckDB, over the stored tables as views).
+WEIGHT_BANDS_SQL = """
+SELECT source_path, row_no, peso_kilos,
+       CASE WHEN peso_kilos IS NULL THEN NULL
+            WHEN peso_kilos <= 1 THEN '001 KG' WHEN peso_kilos <= 3 THEN '003 KG'
+            WHEN peso_kilos <= 5 THEN '005 KG' WHEN peso_kilos <= 10 THEN '010 KG'
+            WHEN peso_kilos <= 15 THEN '015 KG' WHEN peso_kilos <= 20 THEN '020 KG'
+            WHEN peso_kilos <= 25 THEN '025 KG' WHEN peso_kilos <= 30 THEN '030 KG'
+            WHEN peso_kilos <= 40 THEN '040 KG' WHEN peso_kilos <= 50 THEN '050 KG'
+            WHEN peso_kilos <= 75 THEN '075 KG' WHEN peso_kilos <= 100 THEN '100 KG'
+            WHEN peso_kilos <= 125 THEN '125 KG' WHEN peso_kilos <= 150 THEN '150 KG'
+            WHEN peso_kilos <= 175 THEN '175 KG' WHEN peso_kilos <= 200 THEN '200 KG'
+            ELSE 'MÁS 200 KG' END AS weight_band,
+       CASE WHEN peso_kilos IS NULL THEN NULL WHEN peso_kilos > 50 THEN 'PALLET' ELSE 'BULTO' END AS pallet_flag
+FROM correos_shipments
+"""

@@ -54,15 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+    """Write ``df`` once as Parquet in the shared checkpoint folder and continue from there.
 
     Used at stage boundaries whose result is read several times (typed lines
     feed both the checks and the output; routed rows feed three facts): the
     work runs once, the plan downstream stays short, and a lost executor
     re-reads files instead of recomputing the lineage.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
