@@ -8,8 +8,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelspark.functions.text import strip_accents, trim_space
-from parcelspark.functions.util import col_of
+from parcelspark.functions.services import sql_name, sql_string
+from parcelspark.functions.text import _ACCENTED, _PLAIN, trim_sql
 
 # Country names (Spanish, English and Italian, upper case, with and without
 # accents) and their ISO codes.  Matching is exact after trimming and
@@ -62,19 +62,20 @@ _UNACCENTED_NAMES = {
 }
 
 
-def _map_literal(mapping: dict[str, str]) -> Column:
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
+def _map_sql(mapping: dict[str, str]) -> str:
+    return "map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in mapping.items()) + ")"
+
+
+def to_iso2_sql(value_sql: str) -> str:
+    u = f"upper({trim_sql(value_sql)})"
+    folded = f"upper(translate(regexp_replace({u}, '\\\\p{{M}}+', ''), '{_ACCENTED}', '{_PLAIN}'))"
+    return (f"CASE WHEN {u} RLIKE '^\\\\p{{L}}{{2}}$' THEN {u} "
+            f"WHEN {u} <> '' THEN coalesce(try_element_at({_map_sql(COUNTRY_NAME_TO_ISO2)}, {u}), "
+            f"try_element_at({_map_sql(_UNACCENTED_NAMES)}, {folded})) END")
 
 
 def to_iso2(c) -> Column:
     """Trim and upper-case; a two-letter alphabetic value passes as is, otherwise
     an exact name match (as written, else with accents removed) gives the ISO
-    code; unknown, blank or null → null."""
-    s = F.upper(trim_space(col_of(c)))
-    return (
-        F.when(s.rlike(r"^\p{L}{2}$"), s)
-        .when(s != "", F.coalesce(
-            F.try_element_at(_map_literal(COUNTRY_NAME_TO_ISO2), s),
-            F.try_element_at(_map_literal(_UNACCENTED_NAMES), F.upper(strip_accents(s))),
-        ))
-    )
+    code; unknown, blank or null → null.  ``c`` is a column name."""
+    return F.expr(to_iso2_sql(sql_name(c)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelspark.functions.services import sql_name, sql_string
 from parcelspark.functions.util import col_of
 
 # Spark datetime patterns per named format; within a format the patterns are
@@ -39,6 +40,23 @@ _SHAPES = {
 }
 
 
+def parse_format_sql(value_sql: str, fmt: str) -> str:
+    """One named format as a SQL expression over ``value_sql``."""
+    v = value_sql
+    if fmt == "dmy_compact":
+        v = f"CASE WHEN {value_sql} RLIKE '^[0-9]{{7}}$' THEN lpad({value_sql}, 8, '0') ELSE {value_sql} END"
+    if fmt == "d_mon_y":
+        v = f"initcap(lower({value_sql}))"
+    tries = [f"CAST(try_to_timestamp({v}, {sql_string(p)}) AS TIMESTAMP_NTZ)" for p in _PATTERNS[fmt]]
+    parsed = tries[0] if len(tries) == 1 else f"coalesce({', '.join(tries)})"
+    return f"CASE WHEN {v} RLIKE {sql_string(_SHAPES[fmt])} THEN {parsed} END"
+
+
+def parse_date_sql(value_sql: str, formats: list[str]) -> str:
+    parts = [parse_format_sql(value_sql, f) for f in formats]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+
+
 def _try(c: Column, pattern: str) -> Column:
     return F.try_to_timestamp(c, F.lit(pattern)).cast("timestamp_ntz")
 
@@ -46,7 +64,10 @@ def _try(c: Column, pattern: str) -> Column:
 def parse_format(c, fmt: str) -> Column:
     """Parse with one named format: iso, dmy_slash, mdy_slash, dmy_dot, d_mon_y
     (English month abbreviation), dmy_short_year (dd/mm/yy, year 20yy) or
-    dmy_compact (ddmmyyyy; 7 digits are zero-padded to 8 first)."""
+    dmy_compact (ddmmyyyy; 7 digits are zero-padded to 8 first).  ``c`` is a
+    column name (compiled to one SQL expression) or a Column."""
+    if isinstance(c, str):
+        return F.expr(parse_format_sql(sql_name(c), fmt))
     c = col_of(c)
     if fmt == "dmy_compact":
         c = F.when(c.rlike(r"^[0-9]{7}$"), F.lpad(c, 8, "0")).otherwise(c)
@@ -59,6 +80,8 @@ def parse_format(c, fmt: str) -> Column:
 
 def parse_date(c, formats: list[str]) -> Column:
     """First format in ``formats`` that parses the value; null when none does."""
+    if isinstance(c, str):
+        return F.expr(parse_date_sql(sql_name(c), formats))
     return F.coalesce(*[parse_format(c, f) for f in formats])
 
 

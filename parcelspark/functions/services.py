@@ -1,12 +1,15 @@
-"""Service classification: carrier + raw service text → service class."""
+"""Service classification: carrier + raw service text → service class.
+
+The rules compile to one SQL CASE expression, so a plan carries one compact
+expression per use instead of a deep tree of column objects.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelspark.functions.text import trim_space
-from parcelspark.functions.util import col_of
+from parcelspark.functions.text import trim_sql
 
 SERVICE_CLASSES = ["parcel", "pallet", "letter", "freight", "other"]
 
@@ -21,45 +24,47 @@ NOT_A_SHIPMENT = [
 ]
 
 
-def _contains_any(low: Column, words: list[str]) -> Column:
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | F.coalesce(low.contains(w), F.lit(False))
-    return cond
+def sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """Back-quoted SQL reference of a (possibly dotted) column name."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
 
+def classify_service_sql(carrier_sql: str, service_sql: str) -> str:
+    low = f"lower({trim_sql(service_sql)})"
 
-def classify_service(carrier, service_raw) -> Column:
+    def has(*words: str) -> str:
+        return "(" + " OR ".join(f"coalesce(contains({low}, {sql_string(w)}), false)" for w in words) + ")"
+
+    def exactly(*words: str) -> str:
+        return f"coalesce({low} IN ({', '.join(sql_string(w) for w in words)}), false)"
+
+    return (
+        f"CASE WHEN {service_sql} IS NOT NULL AND {low} = '' THEN CAST(NULL AS STRING) "
+        f"WHEN {has(*NOT_A_SHIPMENT)} THEN CAST(NULL AS STRING) "
+        f"WHEN {carrier_sql} = 'correos' THEN 'parcel' "
+        f"WHEN {carrier_sql} IN ('seitrans', 'dachser') THEN 'pallet' "
+        f"WHEN {carrier_sql} = 'seur' THEN CASE WHEN {has('pallet', 'palet')} THEN 'pallet' ELSE 'parcel' END "
+        f"WHEN {carrier_sql} = 'spring' THEN CASE WHEN {exactly('sign', 'trck')} OR {has('tracked', 'signed')} "
+        f"THEN 'parcel' ELSE 'other' END "
+        f"WHEN {carrier_sql} = 'ups' THEN CASE WHEN {has('freight', 'ltl')} THEN 'freight' ELSE 'parcel' END "
+        f"WHEN {carrier_sql} = 'wwex' THEN CASE WHEN {has('freight', 'ltl', 'ftl')} THEN 'freight' ELSE 'parcel' END "
+        f"WHEN {carrier_sql} = 'royalmail' THEN CASE WHEN {has('tracked', 'parcel', 'signed')} THEN 'parcel' "
+        f"WHEN {has('letter')} THEN 'letter' ELSE 'other' END "
+        f"ELSE 'other' END"
+    )
+
+
+def classify_service(carrier: str, service_column: str, carrier_is_value: bool = False) -> Column:
     """Case-insensitive substring rules per carrier.
 
+    ``carrier`` names the carrier column, or is the carrier itself when
+    ``carrier_is_value``; ``service_column`` names the raw service column.
     Blank text or a not-a-shipment marker → null (not classifiable).  A null
     service matches no rule and takes the carrier's default class.
     """
-    carrier = col_of(carrier)
-    raw = col_of(service_raw)
-    low = F.lower(trim_space(raw))
-
-    def has(*words: str) -> Column:
-        return _contains_any(low, list(words))
-
-    def exactly(*words: str) -> Column:
-        return F.coalesce(low.isin(*words), F.lit(False))
-
-    by_carrier = (
-        F.when(carrier == "correos", F.lit("parcel"))
-        .when(carrier.isin("seitrans", "dachser"), F.lit("pallet"))
-        .when(carrier == "seur", F.when(has("pallet", "palet"), F.lit("pallet")).otherwise(F.lit("parcel")))
-        .when(carrier == "spring",
-              F.when(exactly("sign", "trck") | has("tracked", "signed"), F.lit("parcel")).otherwise(F.lit("other")))
-        .when(carrier == "ups", F.when(has("freight", "ltl"), F.lit("freight")).otherwise(F.lit("parcel")))
-        .when(carrier == "wwex", F.when(has("freight", "ltl", "ftl"), F.lit("freight")).otherwise(F.lit("parcel")))
-        .when(carrier == "royalmail",
-              F.when(has("tracked", "parcel", "signed"), F.lit("parcel"))
-              .when(has("letter"), F.lit("letter"))
-              .otherwise(F.lit("other")))
-        .otherwise(F.lit("other"))
-    )
-    return (
-        F.when(raw.isNotNull() & (low == ""), F.lit(None).cast("string"))
-        .when(has(*NOT_A_SHIPMENT), F.lit(None).cast("string"))
-        .otherwise(by_carrier)
-    )
+    carrier_sql = sql_string(carrier) if carrier_is_value else sql_name(carrier)
+    return F.expr(classify_service_sql(carrier_sql, sql_name(service_column)))

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from parcelspark.functions.util import col_of
 
-# Leading or trailing Unicode white space, tabs and no-break spaces included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (tabs, line breaks, no-break and other wide spaces, and the
+# ASCII separator controls), trimmed from both ends of text values.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
+def trim_sql(value_sql: str) -> str:
+    """SQL trimming every white-space character from both ends (a character scan, no regex)."""
+    chars = "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE)
+    return f"trim(BOTH '{chars}' FROM {value_sql})"
 
 # Accented Latin letters and the plain letters they fold to, position by position.
 _ACCENTED = "ÁÀÂÄÃÅáàâäãåÉÈÊËéèêëÍÌÎÏíìîïÓÒÔÖÕóòôöõÚÙÛÜúùûüÑñÇçÝýÿ"
@@ -17,15 +25,15 @@ _PLAIN = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuNnCcYyy"
 
 def trim_space(c) -> Column:
     """Trim every kind of white space from both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c) -> Column:
     """Trim, turn '' and '<NA>' into null, and drop the '.0' of a float-rendered integer."""
     t = trim_space(c)
-    return F.when((t == "") | (t == "<NA>"), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(t, r"^([0-9]+)\.0$", "$1")
-    )
+    return F.when((t == "") | (t == "<NA>"), F.lit(None).cast("string")).when(
+        t.like("%.0") & t.rlike(r"^[0-9]+[.]0$"), F.substring_index(t, ".", 1)
+    ).otherwise(t)
 
 
 def strip_accents(c) -> Column:
@@ -49,9 +57,10 @@ def pad_digits(c, width: int) -> Column:
 
 def clean_text_sql(name: str) -> str:
     """:func:`clean_text` as a SQL expression over column ``name``."""
-    t = f"regexp_replace(`{name}`, '(?U)^\\\\s+|\\\\s+$', '')"
+    t = trim_sql(f"`{name}`")
     return (f"CASE WHEN {t} IN ('', '<NA>') THEN CAST(NULL AS STRING) "
-            f"ELSE regexp_replace({t}, '^([0-9]+)\\\\.0$', '$1') END AS `{name}`")
+            f"WHEN {t} LIKE '%.0' AND {t} RLIKE '^[0-9]+[.]0$' THEN substr({t}, 1, length({t}) - 2) "
+            f"ELSE {t} END AS `{name}`")
 
 
 def clean_all_text(df, exclude: tuple[str, ...] = ("source_path",)):

@@ -107,7 +107,7 @@ def destination_override(code: Column) -> Column:
 def destination_iso(lookup: DataFrame) -> DataFrame:
     """(code, country_name, iso2, error) per folded code; overrides win over the table."""
     override = destination_override(F.col("code"))
-    iso = to_iso2(F.col("country"))
+    iso = to_iso2("country")
     return lookup.select(
         "code",
         F.col("country").alias("country_name"),
@@ -154,7 +154,7 @@ def normalize_seur(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("fecha_servicio").alias("posting_date"),
         F.col("referencia").alias("customer_ref"),
         F.col("nombre_completo_servicio").alias("service_raw"),
-        classify_service(F.lit("seur"), F.col("nombre_completo_servicio")).alias("service_class"),
+        classify_service("seur", "nombre_completo_servicio", carrier_is_value=True).alias("service_class"),
         F.col("bultos").alias("bultos_count"),
         F.col("peso").alias("weight_kg"),
         F.lit("ES").alias("origin_country"),
@@ -201,11 +201,11 @@ def normalize_ups(charges: DataFrame) -> DataFrame:
         F.coalesce("a.shipment_date", "a.transaction_date").alias("posting_date"),
         F.col("a.shipment_reference_number_1").alias("customer_ref"),
         F.col("a.bill_option_code").alias("service_raw"),
-        classify_service(F.lit("ups"), F.col("a.bill_option_code")).alias("service_class"),
+        classify_service("ups", "a.bill_option_code", carrier_is_value=True).alias("service_class"),
         F.col("a.package_quantity").alias("bultos_count"),
         F.when(unit == "LB", weight * LB_TO_KG).otherwise(weight).alias("weight_kg"),
-        to_iso2(F.col("a.sender_country")).alias("origin_country"),
-        to_iso2(F.col("a.receiver_country")).alias("destination_country"),
+        to_iso2("a.sender_country").alias("origin_country"),
+        to_iso2("a.receiver_country").alias("destination_country"),
         F.col("base").alias("base_cost"),
         F.col("fuel").alias("fuel_surcharge"),
         F.col("other").alias("other_surcharges"),
@@ -225,7 +225,7 @@ def normalize_correos(shipments: DataFrame) -> DataFrame:
         F.col("f_admision").alias("posting_date"),
         F.col("referencia").alias("customer_ref"),
         F.col("producto").alias("service_raw"),
-        classify_service(F.lit("correos"), F.col("producto")).alias("service_class"),
+        classify_service("correos", "producto", carrier_is_value=True).alias("service_class"),
         F.col("bultos").alias("bultos_count"),
         F.col("peso_kilos").alias("weight_kg"),
         F.lit("ES").alias("origin_country"),
@@ -251,11 +251,11 @@ def normalize_wwex(shipments: DataFrame) -> DataFrame:
         F.col("ship_date").alias("posting_date"),
         F.col("reference_number").alias("customer_ref"),
         F.col("service_type").alias("service_raw"),
-        classify_service(F.lit("wwex"), F.col("service_type")).alias("service_class"),
+        classify_service("wwex", "service_type", carrier_is_value=True).alias("service_class"),
         F.coalesce(F.col("package_count"), F.lit(1)).alias("bultos_count"),
         (F.coalesce(F.col("package_weight_sum"), F.col("total_weight")) * LB_TO_KG).alias("weight_kg"),
-        to_iso2(F.col("origin_country")).alias("origin_country"),
-        to_iso2(F.col("destination_country")).alias("destination_country"),
+        to_iso2("origin_country").alias("origin_country"),
+        to_iso2("destination_country").alias("destination_country"),
         base.alias("base_cost"),
         F.lit(None).cast("double").alias("fuel_surcharge"),
         other.alias("other_surcharges"),
@@ -290,11 +290,11 @@ def normalize_spring(lines: DataFrame) -> DataFrame:
         F.col("a.shipment_date").alias("posting_date"),
         F.col("a.customer_ref").alias("customer_ref"),
         F.col("a.product").alias("service_raw"),
-        classify_service(F.lit("spring"), F.col("a.product")).alias("service_class"),
+        classify_service("spring", "a.product", carrier_is_value=True).alias("service_class"),
         F.col("a.items").alias("bultos_count"),
         F.col("a.actual_kilos").alias("weight_kg"),
         F.lit("FR").alias("origin_country"),
-        to_iso2(F.col("a.country")).alias("destination_country"),
+        to_iso2("a.country").alias("destination_country"),
         F.col("a.amount").alias("base_cost"),
         F.col("fuel").alias("fuel_surcharge"),
         F.col("other").alias("other_surcharges"),
@@ -324,7 +324,7 @@ def normalize_royalmail(dockets: DataFrame) -> DataFrame:
         F.col("posting_date"),
         F.col("senders_ref").alias("customer_ref"),
         F.col("service").alias("service_raw"),
-        classify_service(F.lit("royalmail"), F.col("service")).alias("service_class"),
+        classify_service("royalmail", "service", carrier_is_value=True).alias("service_class"),
         whole_or_null(F.col("quantity")).alias("bultos_count"),
         F.col("weight_kg"),
         F.lit("GB").alias("origin_country"),

@@ -20,7 +20,7 @@ from parcelspark.functions.text import clean_all_text, clean_text, pad_digits, t
 from parcelspark.functions.util import year_month
 from parcelspark.functions.weights import pallet_flag, sum_package_weights, weight_band
 from parcelspark.operators import quality as Q
-from parcelspark.session import materialize
+from parcelspark.session import keep
 
 
 class Ingested(NamedTuple):
@@ -32,8 +32,14 @@ FAILURE_SCHEMA = "source_path string, carrier string, problems array<string>"
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """Rows repeated at one (source_path, row_no) are copies: keep one."""
-    return df.dropDuplicates(["source_path", "row_no"])
+    """Rows repeated at one (source_path, row_no) are full copies: keep one.
+
+    Because the repeats are whole-row copies, ``distinct`` removes exactly
+    them.  It groups on the row itself, so Spark uses a buffer-free hash
+    aggregate that also drops copies map-side before the shuffle (keeping a
+    first value per column would force a sort-based aggregate instead).
+    """
+    return df.distinct()
 
 
 def _extra_problems(per_file: DataFrame, checks: list[tuple[str, str, Column]]) -> DataFrame:
@@ -86,7 +92,7 @@ def header_problems(files: DataFrame, paths: DataFrame, carrier: str, sheet: str
 def ingest_seur(lines: DataFrame, files: DataFrame) -> Ingested:
     """SEUR invoice lines: already typed by the decoder; text is cleaned and files checked."""
     clean = clean_all_text(distinct_positions(lines))
-    typed = materialize(clean.select("*", F.coalesce(year_month("fecha_factura"), F.lit("undated")).alias("period")))
+    typed = keep(clean.select("*", F.coalesce(year_month("fecha_factura"), F.lit("undated")).alias("period")))
     violations = Q.rule_violations(typed, Q.RULES["seur"]).unionByName(
         header_problems(files, typed.select("source_path").distinct(), "seur", "Sheet1")
     )
@@ -141,10 +147,10 @@ def infer_date_order(charges: DataFrame) -> DataFrame:
 
 
 def _ups_date(c: str) -> Column:
-    v = F.col(c)
-    return F.coalesce(
-        D.parse_format(v, "iso"),
-        F.when(F.col("day_first"), D.parse_format(v, "dmy_slash")).otherwise(D.parse_format(v, "mdy_slash")),
+    v = f"`{c}`"
+    return F.expr(
+        f"coalesce({D.parse_format_sql(v, 'iso')}, CASE WHEN day_first THEN {D.parse_format_sql(v, 'dmy_slash')} "
+        f"ELSE {D.parse_format_sql(v, 'mdy_slash')} END)"
     )
 
 
@@ -182,7 +188,7 @@ UPS_MAX_COLUMNS = 250
 
 
 def ingest_ups(charges: DataFrame, files: DataFrame) -> Ingested:
-    typed = materialize(type_ups(charges))
+    typed = keep(type_ups(charges))
     per_file = typed.groupBy("source_path").agg(F.count_distinct("invoice_number").alias("numbers")).join(
         files.select("source_path", "n_columns"), "source_path", "left"
     )
@@ -213,10 +219,11 @@ def _lookup(mapping: dict[str, str], key: Column) -> Column:
     return expr
 
 
-def correos_admission_date(c) -> Column:
-    v = F.col(c) if isinstance(c, str) else c
-    padded = F.when(v.rlike("^[0-9]{1,7}$"), F.lpad(v, 8, "0")).otherwise(v)
-    return F.coalesce(D.parse_format(v, "iso"), D.parse_format(v, "dmy_slash"), D.parse_format(padded, "dmy_compact"))
+def correos_admission_date(c: str) -> Column:
+    v = f"`{c}`"
+    padded = f"CASE WHEN {v} RLIKE '^[0-9]{{1,7}}$' THEN lpad({v}, 8, '0') ELSE {v} END"
+    return F.expr(f"coalesce({D.parse_format_sql(v, 'iso')}, {D.parse_format_sql(v, 'dmy_slash')}, "
+                  f"{D.parse_format_sql(padded, 'dmy_compact')})")
 
 
 def type_correos(shipments: DataFrame) -> DataFrame:
@@ -232,7 +239,7 @@ def type_correos(shipments: DataFrame) -> DataFrame:
     return clean.join(band, "source_path", "left").select(
         "source_path", "row_no",
         F.col("band_number").alias("invoice_number"),
-        D.parse_format(F.col("band_date"), "dmy_slash").alias("invoice_date"),
+        D.parse_format("band_date", "dmy_slash").alias("invoice_date"),
         "n_envio", F.col("f_albaran").cast("timestamp_ntz").alias("f_albaran"),
         admission.alias("f_admision"),
         "referencia", "bultos", "peso_kilos",
@@ -249,7 +256,7 @@ def type_correos(shipments: DataFrame) -> DataFrame:
 
 
 def ingest_correos(shipments: DataFrame) -> Ingested:
-    typed = materialize(type_correos(shipments))
+    typed = keep(type_correos(shipments))
     per_file = typed.groupBy("source_path").agg(
         F.count("invoice_number").alias("has_number"), F.count("invoice_date").alias("has_date")
     )
@@ -296,7 +303,7 @@ def type_wwex(shipments: DataFrame) -> DataFrame:
     rec = reconcile_schema_versions(shipments)
 
     def d(c: str) -> Column:
-        return D.parse_date(F.col(c), WWEX_DATE_FORMATS)
+        return D.parse_date(c, WWEX_DATE_FORMATS)
 
     ship_date = F.coalesce(d("shipment_date"), d("actual_pickup_date"), d("creation_date"), d("actual_delivery_date"))
     count = F.when(F.col("package_count").rlike(r"^[0-9]+(\.0*)?$"),
@@ -326,7 +333,7 @@ def type_wwex(shipments: DataFrame) -> DataFrame:
 
 
 def ingest_wwex(shipments: DataFrame) -> Ingested:
-    typed = materialize(type_wwex(shipments))
+    typed = keep(type_wwex(shipments))
     return _finish("wwex", typed, Q.rule_violations(typed, Q.RULES["wwex"]))
 
 
@@ -336,7 +343,7 @@ def type_spring(lines: DataFrame) -> DataFrame:
     clean = clean_all_text(distinct_positions(lines))
 
     def strict(c: str) -> Column:
-        return D.parse_format(F.col(c), "dmy_short_year")
+        return D.parse_format(c, "dmy_short_year")
 
     return clean.select(
         "source_path", "row_no", "invoice_number", strict("invoice_date").alias("invoice_date"),
@@ -348,7 +355,7 @@ def type_spring(lines: DataFrame) -> DataFrame:
 
 
 def ingest_spring(lines: DataFrame) -> Ingested:
-    typed = materialize(type_spring(lines))
+    typed = keep(type_spring(lines))
     per_file = typed.groupBy("source_path").agg(F.count_distinct("invoice_number").alias("numbers"))
     violations = Q.rule_violations(typed, Q.RULES["spring"]).unionByName(
         _extra_problems(per_file, [("ambiguous", "invoice_number", F.col("numbers") > 1)])
@@ -379,7 +386,7 @@ def type_royalmail(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
     def date(c: str) -> Column:
-        return D.parse_date(F.col(c), ROYALMAIL_DATE_FORMATS)
+        return D.parse_date(c, ROYALMAIL_DATE_FORMATS)
 
     dockets = clean.filter(F.col("docket_number").isNotNull()).drop(*ROYALMAIL_INVOICE_FIELDS)
     typed = dockets.join(invoices.select("source_path", "inv"), "source_path", "left").select(
@@ -388,7 +395,7 @@ def type_royalmail(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("inv.document_number").alias("document_number"),
         F.col("inv.account_number").alias("account_number"),
         parse_decimal(F.col("inv.total_net")).alias("total_net"),
-        D.parse_date(F.col("inv.invoice_date"), ROYALMAIL_DATE_FORMATS).alias("invoice_date"),
+        D.parse_date("inv.invoice_date", ROYALMAIL_DATE_FORMATS).alias("invoice_date"),
         "docket_number", date("posting_date").alias("posting_date"),
         "senders_ref", "format", "service",
         parse_decimal("quantity").alias("quantity"),
@@ -403,7 +410,7 @@ def type_royalmail(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_royalmail(records: DataFrame) -> Ingested:
     typed, counts = type_royalmail(records)
-    typed = materialize(typed)
+    typed = keep(typed)
     violations = Q.rule_violations(typed, Q.RULES["royalmail"]).unionByName(
         _extra_problems(counts, [("invoice_records", "document_number", F.col("invoice_records") != 1)])
     )

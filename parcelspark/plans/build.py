@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.operators import conform as C
 from parcelspark.operators import ingest as I
-from parcelspark.session import materialize
+from parcelspark.session import keep
 from parcelspark.sources.tables import read_ordered, read_table
 
 FEEDS_WITH_LINES = ["seur", "ups", "correos", "wwex", "spring", "royalmail"]
@@ -31,7 +30,35 @@ def destination_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.fold_lookup(read_ordered(spark, data_dir, "plaza_codes", ["code", "province", "community", "country"]))
 
 
+# Stage results kept per (session, data folder): typed lines per carrier and the
+# routed conformed rows.  They are persisted DataFrames, so every report of a
+# session reuses one computation; ``forget`` releases them when inputs change.
+_STAGES: dict[tuple[int, str, str], object] = {}
+
+
+def _stage(spark: SparkSession, data_dir: str, name: str, make):
+    key = (id(spark), data_dir.rstrip("/"), name)
+    if key not in _STAGES:
+        _STAGES[key] = make()
+    return _STAGES[key]
+
+
+def forget(spark: SparkSession, data_dir: str | None = None) -> None:
+    """Release the kept stages of a data folder (all folders when None)."""
+    for key in [k for k in _STAGES if k[0] == id(spark) and (data_dir is None or k[1] == data_dir.rstrip("/"))]:
+        value = _STAGES.pop(key)
+        frames = value if isinstance(value, tuple) else (value,)
+        for df in frames:
+            if isinstance(df, DataFrame):
+                df.unpersist()
+
+
 def ingested(spark: SparkSession, data_dir: str, carrier: str) -> I.Ingested:
+    """Typed, checked lines of a carrier (computed once per session and data folder)."""
+    return _stage(spark, data_dir, f"ingest:{carrier}", lambda: _ingest(spark, data_dir, carrier))
+
+
+def _ingest(spark: SparkSession, data_dir: str, carrier: str) -> I.Ingested:
     files = read_table(spark, data_dir, "invoice_files")
     if carrier == "seur":
         return I.ingest_seur(read_table(spark, data_dir, "seur_lines"), files)
@@ -64,7 +91,11 @@ def normalized(spark: SparkSession, data_dir: str, carrier: str) -> DataFrame:
 def conformed(spark: SparkSession, data_dir: str, carriers: list[str] | None = None) -> DataFrame:
     """Union of the selected carriers' conformed rows, each tagged with its route."""
     chosen = carriers or FEEDS_WITH_LINES
-    return materialize(C.route(C.union_carriers([normalized(spark, data_dir, c) for c in chosen])))
+
+    def make() -> DataFrame:
+        return keep(C.route(C.union_carriers([normalized(spark, data_dir, c) for c in chosen])))
+
+    return _stage(spark, data_dir, "conformed:" + ",".join(chosen), make)
 
 
 def split(routed: DataFrame) -> Facts:
@@ -92,5 +123,5 @@ def publish_order() -> list:
 
 
 def persist_routed(routed: DataFrame) -> DataFrame:
-    """Keep the (already materialized) routed rows in memory for the three writes."""
-    return routed.persist(StorageLevel.MEMORY_AND_DISK)
+    """Routed rows for the three writes (already persisted by :func:`conformed`)."""
+    return routed

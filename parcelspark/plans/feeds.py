@@ -119,7 +119,7 @@ def invoice_headers_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(
         "source_path", F.lit("royalmail").alias("carrier"),
         F.when(F.col("records") == 1, F.col("inv.document_number")).alias("invoice_number"),
-        D.parse_date(F.col("inv.invoice_date"), I.ROYALMAIL_DATE_FORMATS).alias("invoice_date"),
+        D.parse_date("inv.invoice_date", I.ROYALMAIL_DATE_FORMATS).alias("invoice_date"),
         "rows",
         F.when(F.col("records") != 1, F.lit("ambiguous invoice number")).alias("error"),
     ))
@@ -210,7 +210,7 @@ def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service class of every distinct (carrier, raw service) pair the build conforms."""
     pairs = B.conformed(spark, data_dir).select("carrier", "service_raw").distinct()
-    return pairs.select("carrier", "service_raw", classify_service(F.col("carrier"), F.col("service_raw"))
+    return pairs.select("carrier", "service_raw", classify_service("carrier", "service_raw")
                         .alias("service_class"))
 
 

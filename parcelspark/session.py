@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; all are runtime SQL settings, so they can be applied
@@ -67,6 +68,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a stage read several times by one job (memory, spilling to disk).
+
+    Spark's cache manager also serves the same plan to later jobs of the
+    session, so a second report over the same tables skips the typing work; a
+    lost executor recomputes only its own partitions from the lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs publish tables: ``parcelspark.output.dir`` if set, else a
     ``parcelspark`` folder in the checkpoint root."""

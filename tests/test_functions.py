@@ -78,6 +78,6 @@ def test_classify_service_rules(spark):
              ("royalmail", "Large Letter"), ("royalmail", "Tracked 24"), ("royalmail", "Admin Charge"),
              ("royalmail", "1st Class"), ("dachser", "x"), ("nobody", "x"), ("correos", None)]
     df = spark.createDataFrame(pairs, "c string, s string")
-    got = [r[0] for r in df.select(classify_service(F.col("c"), F.col("s"))).collect()]
+    got = [r[0] for r in df.select(classify_service("c", "s")).collect()]
     assert got == ["pallet", "parcel", None, "parcel", "other", "parcel", "freight", "freight", "letter", "parcel",
                    None, "other", "pallet", "other", "parcel"]
