@@ -389,3 +389,21 @@ def rejections(rows: DataFrame) -> DataFrame:
 
 def service_class_values() -> list[str]:
     return list(SERVICE_CLASSES)
+
+
+def convert_currency_monthly(fact: DataFrame, rates: DataFrame) -> DataFrame:
+    """Re-convert facts at the rate of their currency and posting month.
+
+    ``rates`` has (currency, year_month, rate): one row per currency-month, a
+    small table (currencies × months) that is broadcast for an equi-join.  A
+    month without a rate keeps the frozen rate, so no row is lost or left
+    unconverted.
+    """
+    month = F.date_format("posting_date", "yyyy-MM")
+    converted = ["fx_rate_to_eur", "total_net_eur", "base_cost_eur", "fuel_surcharge_eur", "other_surcharges_eur"]
+    keyed = fact.drop(*converted).select("*", month.alias("_ym"))
+    r = rates.select(F.col("currency").alias("_cur"), F.col("year_month").alias("_ym2"),
+                     F.col("rate").alias("_rate"))
+    # Size bound: one row per currency and month.
+    joined = keyed.join(F.broadcast(r), (keyed.currency == r._cur) & (keyed._ym == r._ym2), "left")
+    return convert_currency(joined, F.coalesce(F.col("_rate"), fx_rate(F.col("currency"))))
