@@ -18,7 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audited(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.audit(
-        read_table(spark, data_dir, "web_orders"),
+        read_ordered(spark, data_dir, "web_orders"),
         _lines(spark, data_dir),
         destination_lookup(spark, data_dir),
         read_table(spark, data_dir, "rate_cards"),
@@ -45,13 +45,12 @@ def audit_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate national zones of every matched order."""
     a = audited(spark, data_dir).filter("has_line")
-    return a.select("order_id", F.when(F.col("_national"), F.col("zones"))
-                    .otherwise(F.array().cast("array<string>")).alias("zones"))
+    return a.select("order_id", F.col("national_zones").alias("zones"))
 
 
 def audit_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariff rate of each matched order in each candidate zone."""
-    return AU.band_rates(audited(spark, data_dir).filter(F.col("weight_raw") > 0))
+    return AU.band_rates(audited(spark, data_dir))
 
 
 def _judged(spark: SparkSession, data_dir: str, national: bool) -> DataFrame:

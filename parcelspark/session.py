@@ -69,12 +69,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a stage read several times by one job (memory, spilling to disk).
+    """Keep a stage that several steps (and later reports of the session) read.
 
-    Spark's cache manager also serves the same plan to later jobs of the
-    session, so a second report over the same tables skips the typing work; a
-    lost executor recomputes only its own partitions from the lineage.
+    ``parcelspark.stage.storage`` chooses how: ``table`` writes it once as
+    Parquet in the shared checkpoint folder (the default on a cluster: lineage
+    is cut and a lost executor re-reads files); ``memory`` persists it in
+    executor memory, spilling to disk (the default in local mode, where the
+    write would only add latency).
     """
+    spark = df.sparkSession
+    mode = spark.conf.get("parcelspark.stage.storage", None)
+    if not mode:
+        mode = "memory" if spark.sparkContext.master.startswith("local") else "table"
+    if mode == "table":
+        return materialize(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

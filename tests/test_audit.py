@@ -95,3 +95,26 @@ def test_audit_matches_plain_python_on_small_tables(spark, small):
 def test_audit_summary_counts_add_up(spark, small):
     s = audit_jobs.audit_summary(spark, small).collect()[0]
     assert s.ok + s.mismatch + s.overcharge + s.undercharge + s.unverified == s.orders
+
+
+def test_weekly_median_is_exact(spark):
+    import datetime as dt
+    import random
+    import statistics
+
+    rng = random.Random(7)
+    rows = []
+    for week in range(3):
+        start = dt.date(2024, 1, 1) + dt.timedelta(days=7 * week)
+        n = 1 + week * 250
+        for i in range(n):
+            rows.append((start, "national", round(rng.uniform(0.01, 0.2), 4)))
+        rows.append((start, "national", 0.05))
+    rows += [(dt.date(2024, 1, 1), "international", 0.3), (dt.date(2024, 1, 1), "international", 0.1)]
+    df = spark.createDataFrame(rows, "week_start date, scope string, ratio double")
+    got = {(r.week_start, r.scope): (r.median_ratio, r.lines) for r in AU.weekly_median(df, accuracy=100).collect()}
+    groups = {}
+    for w, s, v in rows:
+        groups.setdefault((w, s), []).append(v)
+    for key, vals in groups.items():
+        assert abs(got[key][0] - statistics.median(vals)) < 1e-12 and got[key][1] == len(vals)
