@@ -102,7 +102,7 @@ def audit_missing_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guard_invoice_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear, partial or duplicate verdict per carrier-month of incoming invoices."""
-    headers = invoice_headers_frame(spark, data_dir).filter(F.col("carrier").isin(*GUARDED_BY_INVOICE))
+    headers = invoice_headers_frame(spark, data_dir, GUARDED_BY_INVOICE)
     loaded = _ledger(spark, data_dir).select("source_path").distinct()
     ids = headers.select("source_path", "carrier", year_month("invoice_date").alias("period"),
                          clean_text("invoice_number").alias("id"))

@@ -62,57 +62,77 @@ def ingest_royalmail(spark: SparkSession, data_dir: str) -> DataFrame:
 SEUR_INVOICE_NAME = r"^[0-9]{10}[A-Z]{1,3}[0-9]{7}$"
 
 
-def invoice_headers_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One header per file of the six line tables (checked or not)."""
+def invoice_headers_frame(spark: SparkSession, data_dir: str, carriers: list[str] | None = None) -> DataFrame:
+    """One header per file of the six line tables (checked or not), or of ``carriers`` only."""
+    wanted = set(carriers or LINE_TABLES)
     catalog = read_table(spark, data_dir, "invoice_files", ["source_path", "content_sha256"])
-    def first_value(c: str):
-        return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("row_no")))
+    parts = []
+    if "seur" in wanted:
+        parts.append(_seur_headers(spark, data_dir))
+    if "ups" in wanted:
+        parts.append(_single_number_headers(I.type_ups(read_table(spark, data_dir, "ups_charges")), "ups"))
+    if "correos" in wanted:
+        parts.append(_correos_headers(spark, data_dir))
+    if "spring" in wanted:
+        parts.append(_single_number_headers(I.type_spring(read_table(spark, data_dir, "spring_lines")), "spring"))
+    if "wwex" in wanted:
+        parts.append(_wwex_headers(spark, data_dir))
+    if "royalmail" in wanted:
+        parts.append(_royalmail_headers(spark, data_dir))
+    headers = _union(parts)
+    return headers.join(catalog, "source_path", "left").select(
+        "source_path", "carrier", "invoice_number", "invoice_date", "rows",
+        F.lower("content_sha256").alias("file_hash"), "error",
+    )
 
-    def single(c: str):
-        n = F.count_distinct(c)
-        return F.when(n == 1, F.max(c)), F.when(n != 1, F.lit("ambiguous invoice number"))
 
-    parts = []
+def _first_value(c: str):
+    return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("row_no")))
+
+
+def _seur_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     seur = clean_all_text(I.distinct_positions(read_table(spark, data_dir, "seur_lines",
                                                           ["source_path", "row_no", "fecha_factura"])))
     stem = F.upper(F.regexp_extract(F.col("source_path"), r"([^/]+?)(\.[^./]*)?$", 1))
-    parts.append(seur.groupBy("source_path").agg(
-        F.count(F.lit(1)).alias("rows"), first_value("fecha_factura").alias("invoice_date"),
+    return seur.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("rows"), _first_value("fecha_factura").alias("invoice_date"),
     ).select("source_path", F.lit("seur").alias("carrier"),
              F.when(stem.rlike(SEUR_INVOICE_NAME), stem).alias("invoice_number"),
-             "invoice_date", "rows", F.lit(None).cast("string").alias("error")))
+             "invoice_date", "rows", F.lit(None).cast("string").alias("error"))
+
 
-    ups = I.type_ups(read_table(spark, data_dir, "ups_charges"))
-    number, error = single("invoice_number")
-    parts.append(ups.groupBy("source_path").agg(
-        F.count(F.lit(1)).alias("rows"), first_value("invoice_date").alias("invoice_date"),
-        number.alias("invoice_number"), error.alias("error"),
-    ).select("source_path", F.lit("ups").alias("carrier"), "invoice_number", "invoice_date", "rows", "error"))
+def _single_number_headers(typed: DataFrame, carrier: str) -> DataFrame:
+    """Feeds whose lines all repeat the invoice number: it must be the only one in the file."""
+    distinct = F.count_distinct("invoice_number")
+    return typed.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("rows"), _first_value("invoice_date").alias("invoice_date"),
+        F.when(distinct == 1, F.max("invoice_number")).alias("invoice_number"),
+        F.when(distinct != 1, F.lit("ambiguous invoice number")).alias("error"),
+    ).select("source_path", F.lit(carrier).alias("carrier"), "invoice_number", "invoice_date", "rows", "error")
 
+
+def _correos_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     correos = I.type_correos(read_table(spark, data_dir, "correos_shipments"))
-    parts.append(correos.groupBy("source_path").agg(
-        F.count(F.lit(1)).alias("rows"), first_value("invoice_date").alias("invoice_date"),
-        first_value("invoice_number").alias("invoice_number"),
+    return correos.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("rows"), _first_value("invoice_date").alias("invoice_date"),
+        _first_value("invoice_number").alias("invoice_number"),
     ).select("source_path", F.lit("correos").alias("carrier"), "invoice_number", "invoice_date", "rows",
-             F.lit(None).cast("string").alias("error")))
+             F.lit(None).cast("string").alias("error"))
 
-    spring = I.type_spring(read_table(spark, data_dir, "spring_lines"))
-    number, error = single("invoice_number")
-    parts.append(spring.groupBy("source_path").agg(
-        F.count(F.lit(1)).alias("rows"), first_value("invoice_date").alias("invoice_date"),
-        number.alias("invoice_number"), error.alias("error"),
-    ).select("source_path", F.lit("spring").alias("carrier"), "invoice_number", "invoice_date", "rows", "error"))
 
+def _wwex_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     wwex = I.type_wwex(read_table(spark, data_dir, "wwex_shipments"))
-    parts.append(wwex.groupBy("source_path").agg(
+    return wwex.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("rows"), F.max("ship_date").alias("invoice_date"),
     ).select("source_path", F.lit("wwex").alias("carrier"),
              F.concat(F.lit("wwex-"), F.date_format("invoice_date", "yyyy-MM")).alias("invoice_number"),
-             "invoice_date", "rows", F.lit(None).cast("string").alias("error")))
+             "invoice_date", "rows", F.lit(None).cast("string").alias("error"))
+
 
+def _royalmail_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     rm = clean_all_text(I.distinct_positions(read_table(spark, data_dir, "royalmail_records")))
     is_invoice = F.col("document_number").isNotNull()
-    parts.append(rm.groupBy("source_path").agg(
+    return rm.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_invoice).alias("records"),
         F.min_by(F.struct("document_number", "invoice_date"), F.when(is_invoice, F.col("row_no"))).alias("inv"),
@@ -122,11 +142,6 @@ def invoice_headers_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         D.parse_date("inv.invoice_date", I.ROYALMAIL_DATE_FORMATS).alias("invoice_date"),
         "rows",
         F.when(F.col("records") != 1, F.lit("ambiguous invoice number")).alias("error"),
-    ))
-    headers = _union(parts)
-    return headers.join(catalog, "source_path", "left").select(
-        "source_path", "carrier", "invoice_number", "invoice_date", "rows",
-        F.lower("content_sha256").alias("file_hash"), "error",
     )
 
 
