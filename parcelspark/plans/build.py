@@ -7,6 +7,7 @@ outputs and a manifest, and returns the published shipments.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,14 @@ def ingested(spark: SparkSession, data_dir: str, carrier: str) -> I.Ingested:
     return _stage(spark, data_dir, f"ingest:{carrier}", lambda: _ingest(spark, data_dir, carrier))
 
 
+def ingest_all(spark: SparkSession, data_dir: str, carriers: list[str]) -> list[I.Ingested]:
+    """Ingest several carriers at once: their jobs are independent, so they are
+    submitted from parallel threads and the scheduler fills idle task slots
+    with one feed's tasks while another feed's stage is small or finishing."""
+    with ThreadPoolExecutor(max_workers=max(1, len(carriers))) as pool:
+        return list(pool.map(lambda c: ingested(spark, data_dir, c), carriers))
+
+
 def _ingest(spark: SparkSession, data_dir: str, carrier: str) -> I.Ingested:
     files = read_table(spark, data_dir, "invoice_files")
     if carrier == "seur":
@@ -93,6 +102,7 @@ def conformed(spark: SparkSession, data_dir: str, carriers: list[str] | None = N
     chosen = carriers or FEEDS_WITH_LINES
 
     def make() -> DataFrame:
+        ingest_all(spark, data_dir, chosen)
         return keep(C.route(C.union_carriers([normalized(spark, data_dir, c) for c in chosen])))
 
     return _stage(spark, data_dir, "conformed:" + ",".join(chosen), make)

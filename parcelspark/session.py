@@ -71,16 +71,15 @@ def materialize(df: DataFrame) -> DataFrame:
 def keep(df: DataFrame) -> DataFrame:
     """Keep a stage that several steps (and later reports of the session) read.
 
-    ``parcelspark.stage.storage`` chooses how: ``table`` writes it once as
-    Parquet in the shared checkpoint folder (the default on a cluster: lineage
-    is cut and a lost executor re-reads files); ``memory`` persists it in
-    executor memory, spilling to disk (the default in local mode, where the
-    write would only add latency).
+    ``parcelspark.stage.storage`` chooses how: ``table`` (the default) writes
+    it once as Parquet in the shared checkpoint folder, so lineage is cut, a
+    lost executor re-reads files, and every later plan starts from a short
+    scan instead of the whole ingest plan (which also keeps analysis of the
+    many downstream reports cheap); ``memory`` persists it in executor memory,
+    spilling to disk.
     """
     spark = df.sparkSession
-    mode = spark.conf.get("parcelspark.stage.storage", None)
-    if not mode:
-        mode = "memory" if spark.sparkContext.master.startswith("local") else "table"
+    mode = spark.conf.get("parcelspark.stage.storage", None) or "table"
     if mode == "table":
         return materialize(df)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
