@@ -12,14 +12,27 @@ from parcelspark.plans.build import destination_lookup
 from parcelspark.sources.tables import read_ordered, read_table
 
 
+# The invoice-line columns the audit reads.
+AUDIT_LINE_COLUMNS = ["referencia", *AU.LINE_FIELDS]
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_positions(read_table(spark, data_dir, "seur_lines"))
+    """The audit's columns of the invoice lines, repeated positions removed.
+
+    Repeats are whole-row copies and the projection keeps source_path and
+    row_no, so removing copies after projecting is exact, and the scan and the
+    de-duplicating shuffle carry only these columns.
+    """
+    return distinct_positions(read_table(spark, data_dir, "seur_lines", AUDIT_LINE_COLUMNS))
 
 
 def audited(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The audit reads lines only through the principal line of each reference,
+    # a max_by whose order includes the position: copies cannot change it, so
+    # no de-duplication is needed there.
     return AU.audit(
         read_ordered(spark, data_dir, "web_orders"),
-        _lines(spark, data_dir),
+        read_table(spark, data_dir, "seur_lines", AUDIT_LINE_COLUMNS),
         destination_lookup(spark, data_dir),
         read_table(spark, data_dir, "rate_cards"),
         read_ordered(spark, data_dir, "fuel_index", ["period_start", "period_end", "national", "international"]),
