@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelspark.functions import dates as D
 from parcelspark.functions.countries import to_iso2
 from parcelspark.functions.services import classify_service
-from parcelspark.functions.text import clean_all_text, clean_text, pad_digits, trim_space
+from parcelspark.functions.text import WHITE_SPACE, clean_all_text, clean_text, pad_digits, trim_space
 from parcelspark.functions.weights import pallet_flag, sum_package_weights, weight_band
 from parcelspark.operators import archive as A
 from parcelspark.operators import conform as C
@@ -354,3 +354,21 @@ SELECT source_path, row_no, peso_kilos,
        CASE WHEN peso_kilos IS NULL THEN NULL WHEN peso_kilos > 50 THEN 'PALLET' ELSE 'BULTO' END AS pallet_flag
 FROM correos_shipments
 """
+
+
+def _pad_sql(column: str, width: int) -> str:
+    t = f"trim({column}, '{WHITE_SPACE}')"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]+') AND length({t}) < {width} "
+            f"THEN lpad({t}, {width}, '0') ELSE {column} END")
+
+
+PAD_CODES_SQL = f"""
+SELECT 'correos' AS table_name, source_path, row_no,
+       {_pad_sql('c_p_destinatario', 5)} AS postcode,
+       {_pad_sql('c_llamada', 4)} AS call_code,
+       {_pad_sql('plaza_destino', 3)} AS plaza
+FROM correos_shipments
+UNION ALL
+SELECT 'seur', source_path, row_no, {_pad_sql('c_postal_destinatario', 5)}, NULL, NULL
+FROM seur_lines
+"""

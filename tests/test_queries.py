@@ -28,6 +28,7 @@ def norm(rows):
     (archive.period_from_content, archive.PERIOD_FROM_CONTENT_SQL, ["seur_lines"]),
     (archive.file_catalog, archive.FILE_CATALOG_SQL, ["invoice_files"]),
     (feeds.weight_bands, feeds.WEIGHT_BANDS_SQL, ["correos_shipments"]),
+    (feeds.pad_codes, feeds.PAD_CODES_SQL, ["correos_shipments", "seur_lines"]),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_jobs_match_reference_sql(spark, request, which, job, sql, tables):
