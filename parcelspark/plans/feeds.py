@@ -362,6 +362,22 @@ def _pad_sql(column: str, width: int) -> str:
             f"THEN lpad({t}, {width}, '0') ELSE {column} END")
 
 
+def _clean_sql(column: str) -> str:
+    t = f"trim({column}, '{WHITE_SPACE}')"
+    return (f"CASE WHEN {t} IN ('', '<NA>') THEN NULL "
+            f"WHEN regexp_full_match({t}, '[0-9]+[.]0') THEN substr({t}, 1, length({t}) - 2) "
+            f"ELSE {t} END AS {column}")
+
+
+# clean_identifiers stated as plain SQL over seur_lines
+CLEAN_IDENTIFIERS_SQL = f"""
+SELECT source_path, row_no,
+       {_clean_sql('numero_factura')}, {_clean_sql('numero_expedicion')}, {_clean_sql('referencia')},
+       {_clean_sql('codigo_cliente_consolidado')}, {_clean_sql('destino')}
+FROM seur_lines
+"""
+
+
 PAD_CODES_SQL = f"""
 SELECT 'correos' AS table_name, source_path, row_no,
        {_pad_sql('c_p_destinatario', 5)} AS postcode,

@@ -29,6 +29,7 @@ def norm(rows):
     (archive.file_catalog, archive.FILE_CATALOG_SQL, ["invoice_files"]),
     (feeds.weight_bands, feeds.WEIGHT_BANDS_SQL, ["correos_shipments"]),
     (feeds.pad_codes, feeds.PAD_CODES_SQL, ["correos_shipments", "seur_lines"]),
+    (feeds.clean_identifiers, feeds.CLEAN_IDENTIFIERS_SQL, ["seur_lines"]),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_jobs_match_reference_sql(spark, request, which, job, sql, tables):
