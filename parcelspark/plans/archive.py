@@ -10,7 +10,7 @@ from parcelspark.functions.util import year_month
 from parcelspark.operators import archive as A
 from parcelspark.operators import ingest as I
 from parcelspark.operators import ledger as L
-from parcelspark.plans.feeds import classified_catalog, invoice_headers_frame
+from parcelspark.plans.feeds import classified_catalog, clean_identifier_sql, invoice_headers_frame
 from parcelspark.session import new_run_dir
 from parcelspark.sources.tables import LINE_TABLES, read_table
 
@@ -192,3 +192,18 @@ SELECT source_path,
        count(*) OVER (PARTITION BY lower(content_sha256)) AS duplicate_group
 FROM kept
 """
+
+FIRST_OCCURRENCE_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT source_path, row_no, numero_expedicion, fecha_factura,
+         {clean_identifier_sql('numero_expedicion')} AS k
+  FROM seur_lines
+)
+SELECT source_path, row_no, numero_expedicion,
+       CASE WHEN k IS NOT NULL AND row_no = min(row_no) OVER (PARTITION BY source_path, k)
+            THEN 1 ELSE 0 END AS first_in_file,
+       CASE WHEN k IS NOT NULL AND row_number() OVER (
+                 PARTITION BY k ORDER BY fecha_factura NULLS LAST, source_path, row_no) = 1
+            THEN 1 ELSE 0 END AS first_in_history
+FROM lines
+"""

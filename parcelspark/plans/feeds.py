@@ -362,18 +362,19 @@ def _pad_sql(column: str, width: int) -> str:
             f"THEN lpad({t}, {width}, '0') ELSE {column} END")
 
 
-def _clean_sql(column: str) -> str:
+def clean_identifier_sql(column: str) -> str:
+    """The identifier cleaning rule as a DuckDB expression over ``column``."""
     t = f"trim({column}, '{WHITE_SPACE}')"
     return (f"CASE WHEN {t} IN ('', '<NA>') THEN NULL "
             f"WHEN regexp_full_match({t}, '[0-9]+[.]0') THEN substr({t}, 1, length({t}) - 2) "
-            f"ELSE {t} END AS {column}")
+            f"ELSE {t} END")
 
 
 # clean_identifiers stated as plain SQL over seur_lines
 CLEAN_IDENTIFIERS_SQL = f"""
 SELECT source_path, row_no,
-       {_clean_sql('numero_factura')}, {_clean_sql('numero_expedicion')}, {_clean_sql('referencia')},
-       {_clean_sql('codigo_cliente_consolidado')}, {_clean_sql('destino')}
+       {", ".join(f"{clean_identifier_sql(c)} AS {c}" for c in
+                  ["numero_factura", "numero_expedicion", "referencia", "codigo_cliente_consolidado", "destino"])}
 FROM seur_lines
 """
 

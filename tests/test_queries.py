@@ -30,6 +30,7 @@ def norm(rows):
     (feeds.weight_bands, feeds.WEIGHT_BANDS_SQL, ["correos_shipments"]),
     (feeds.pad_codes, feeds.PAD_CODES_SQL, ["correos_shipments", "seur_lines"]),
     (feeds.clean_identifiers, feeds.CLEAN_IDENTIFIERS_SQL, ["seur_lines"]),
+    (archive.first_occurrence_flag, archive.FIRST_OCCURRENCE_SQL, ["seur_lines"]),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_jobs_match_reference_sql(spark, request, which, job, sql, tables):
