@@ -194,10 +194,12 @@ def with_suffix(name: Column, n: Column) -> Column:
     return F.when(n >= 2, F.concat(base, F.lit(" ("), n.cast("string"), F.lit(")"), ext)).otherwise(name)
 
 
-def plan_placement(incoming: DataFrame, catalog_files: DataFrame) -> DataFrame:
+def plan_placement(incoming: DataFrame, catalog_files: DataFrame, used_names: DataFrame | None = None) -> DataFrame:
     """Target folder, action and quarantine name of each incoming file.
 
     ``incoming`` has source_path, file_name, content_sha256, carrier and period.
+    ``used_names`` (file_name, used) counts quarantine names already taken per
+    file name by earlier runs, so numbering continues after them.
     """
     target = F.when(F.col("carrier").isNotNull() & F.col("period").isNotNull(), F.concat(
         F.lit("archive/"), F.col("carrier"), F.lit("/"), month_folder(F.col("period")), F.lit("/"),
@@ -215,6 +217,9 @@ def plan_placement(incoming: DataFrame, catalog_files: DataFrame) -> DataFrame:
     acted = joined.select("source_path", "file_name", "target_path", action.alias("action"))
     quarantined = acted.filter(F.col("action").isin("conflict", "unplaced"))
     nth = F.row_number().over(Window.partitionBy("file_name").orderBy("source_path"))
+    if used_names is not None:
+        quarantined = quarantined.join(used_names.select("file_name", "used"), "file_name", "left")
+        nth = nth + F.coalesce(F.col("used"), F.lit(0))
     names = quarantined.select("source_path", F.concat(F.lit("quarantine/"), with_suffix(F.col("file_name"), nth))
                                .alias("quarantine_path"))
     return acted.join(names, "source_path", "left").select("source_path", "target_path", "action", "quarantine_path")
