@@ -104,8 +104,10 @@ class Encoder(dict):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
 
 
-#: One encoder for each vocabulary and worker process, so that later tasks find the remembered pieces.
-shared_encoder = lru_cache(maxsize=4)(Encoder)
+@lru_cache(maxsize=4)
+def shared_encoder(vocabulary: bytes) -> Encoder:
+    """One encoder for each vocabulary and worker process, so that later tasks find the remembered pieces."""
+    return Encoder(vocabulary)
 
 
 def read_vocabulary(path: str | None = None) -> bytes:

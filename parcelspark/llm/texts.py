@@ -53,3 +53,23 @@ def span_report(found: DataFrame, key: str, spans: str, base: list[str]) -> Data
         F.sha2(written_spans(F.filter(span, lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
         written_spans(span).alias("spans"),
     )
+
+
+def find_matches(text: Column, pattern: str) -> Column:
+    """All matches of a Java regular expression as an array of (start, end, value), in code points.
+
+    The lengths of the matches and of what lies between them give the places, so everything stays in the JVM.
+    Null for a null text.
+    """
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+    pairs = F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda x: x.value.isNotNull())
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+
+    def add(done: Column, x: Column) -> Column:
+        start = done.at + x.gap
+        end = start + F.length(x.value)
+        found = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"))
+        return F.struct(end.alias("at"), F.concat(done.found, F.array(found)).alias("found"))
+
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done.found)
