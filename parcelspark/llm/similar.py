@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm.components import connected_components
-from parcelspark.llm.texts import per_text
+from parcelspark.llm.texts import broadcast_if_small, per_text
 from parcelspark.session import materialize
 
 #: Bands of MinHash values, and values in each.  Two sets with a similarity of 0.85 share no band in one of
@@ -137,7 +137,7 @@ def similar_documents(
     ))).otherwise(F.transform(partners, lambda other: F.struct(
         F.xxhash64("family").alias("task"), F.least(part, other).alias("low"), F.greatest(part, other).alias("high"),
     )))
-    members = members.select("id", "family", tasks.alias("tasks"))
+    members = broadcast_if_small(materialize(members.select("id", "family", tasks.alias("tasks"))))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(members, "id")
     texts = texts.withColumn("members", per_text(lambda data: shingles(data, words).tobytes(), "binary")(F.col("text")))
     blocks = texts.select("id", "family", "members", F.explode("tasks").alias("t")).select("id", "family", "members", "t.*")
@@ -168,5 +168,5 @@ def keep_one_of_similar(
 ) -> DataFrame:
     """``docs`` without those that :func:`similar_documents` links to a lesser key; rows with a null key stay."""
     found = similar_documents(docs, key, text, words, percent)
-    repeated = found.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(repeated, key, "left_anti").select(docs.columns)
+    repeated = materialize(found.filter(F.col(key) != F.col("component_id")).select(key).distinct())
+    return docs.join(broadcast_if_small(repeated), key, "left_anti").select(docs.columns)

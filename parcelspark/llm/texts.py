@@ -29,6 +29,11 @@ def per_text(function: Callable[[bytes], object], returns: str) -> Callable[[Col
     return lambda text: udf(text.cast("binary"))
 
 
+def broadcast_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``table`` with a hint to send it to all executors if it has at most ``rows`` rows; else Spark shuffles it."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def code_points(data: bytes, positions: Iterable[int]) -> dict[int, int]:
     """For each byte position that starts a character, the number of code points before it."""
     found, before, last = {}, 0, 0
