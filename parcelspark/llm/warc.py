@@ -21,10 +21,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.texts import per_text
+from parcelspark.llm.texts import broadcast_if_small, per_text
+from parcelspark.session import materialize
 
 #: Captures in a block of the index.
 BLOCK = 500
+#: Blocks that a task reads when all records are read.
+BLOCKS_A_TASK = 8
 
 DIRECTORY = "first_key string, file string, at long, size long, captures int"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
@@ -94,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     captures = pages.select(
         F.col(key).alias("page_id"), F.coalesce(F.col(url), F.lit("")).alias("url"),
         per_text(url_key, "string")(F.col(url)).alias("url_key"), F.col(html).cast("binary").alias("payload"),
-    ).join(revisits.select("page_id", "refers_to"), "page_id", "left")
+    ).join(broadcast_if_small(materialize(revisits.select("page_id", "refers_to"))), "page_id", "left")
     captures = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,7 +154,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield _records(rows)
 
     blocks = spark.read.schema(DIRECTORY).parquet(f"{folder}/directory")
-    return blocks.repartition(F.col("file"), F.col("at")).mapInPandas(read, RECORDS)
+    return blocks.repartition(blocks.count() // BLOCKS_A_TASK + 1, "file", "at").mapInPandas(read, RECORDS)
 
 
 def _records(rows: list[tuple]) -> pd.DataFrame:
