@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm.decontaminate import words_of
-from parcelspark.llm.texts import per_text
+from parcelspark.llm.texts import broadcast_if_small, per_text
+from parcelspark.session import materialize
 
 #: Words of a removed passage at least; shorter repeats are phrases that texts may share by chance.
 PASSAGE_WORDS = 20
@@ -47,7 +48,7 @@ def remove_repeats(
     digests = docs.select(F.col(key).alias("id"), per_text(_digests, "array<long>")(F.col(text)).alias("units"))
     found = digests.select("id", F.posexplode("units").alias("unit", "digest")).filter("digest != 0 and id is not null")
     first = found.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.max(F.struct("id", "unit")).alias("last"))
-    first = first.filter("first != last").select("digest", "first")
+    first = broadcast_if_small(materialize(first.filter("first != last").select("digest", "first")))
     repeats = found.join(first, "digest").filter(F.struct("id", "unit") != F.col("first"))
     repeats = repeats.groupBy("id").agg(F.collect_set("unit").alias("_repeats")).withColumnRenamed("id", "_id")
 
