@@ -120,7 +120,8 @@ def similar_documents(
     firsts = sketches.join(sets.select(F.col("first").alias("id"), "set"), ["id", "set"])
     in_bands = firsts.select("id", F.explode("bands").alias("band"))
     heads = in_bands.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head != last")
-    stars = in_bands.join(heads.select("band", "head"), "band").filter("id != head").select("id", "head").distinct()
+    heads = materialize(heads.select("band", "head"))  # read again, so that Spark can split a band with many sets
+    stars = in_bands.join(heads, "band").filter("id != head").select("id", "head").distinct()
     families = connected_components(stars, "id", "head").withColumnRenamed("component", "family")
     families = materialize(families.join(sketches.select("id", "size").distinct(), "id"))
 
