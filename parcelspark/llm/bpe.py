@@ -33,7 +33,11 @@ class Encoder(dict):
         super().__init__()
         pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = sorted(self.ranks, key=self.ranks.get)
+        self.lengths = np.zeros(max(self.ranks.values()) + 1, dtype=np.int64)
+        self.lengths[[self.ranks[token] for token in tokens]] = [len(token) for token in tokens]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.longest = max(map(len, self.ranks))
         self.pieces = regex.compile(PIECE).findall
 
@@ -101,7 +105,14 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+        """The bytes of all tokens, gathered at once from the joined vocabulary."""
+        ids = np.frombuffer(packed, dtype="<u4")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        if not len(ids):
+            return b""
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1])
+        return self.bytes[places].tobytes()
 
 
 @lru_cache(maxsize=4)
