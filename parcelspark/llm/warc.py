@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,11 +170,9 @@ def look_up(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = _store(folder)
-        from pyarrow import parquet
-
         directory = parquet.read_table(f"{path}/directory", filesystem=store).to_pandas()
-        directory = directory.sort_values(["first_key", "file", "at"]).reset_index(drop=True)
-        first_keys = directory["first_key"].tolist()
+        blocks = list(directory.sort_values(["first_key", "file", "at"]).itertuples(index=False))
+        first_keys = [block.first_key for block in blocks]
         for batch in batches:
             rows = []
             for wanted in sorted({url_key(u.encode("utf-8")) for u in batch[url] if u is not None}):
@@ -182,10 +180,9 @@ def look_up(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
                 while number > 0 and first_keys[number] == wanted:  # its captures may begin in the block before
                     number -= 1
                 while 0 <= number < len(first_keys) and first_keys[number] <= wanted:
-                    block = directory.iloc[number]
-                    for place, _, at, size in _entries(store, path, block):
+                    for place, _, at, size in _entries(store, path, blocks[number]):
                         if place == wanted:
-                            with store.open_input_file(f"{path}/{block.file}.warc.gz") as archive:
+                            with store.open_input_file(f"{path}/{blocks[number].file}.warc.gz") as archive:
                                 rows.append(_parse(archive.read_at(size, at)))
                     number += 1
                     if number < len(first_keys) and first_keys[number] > wanted:
