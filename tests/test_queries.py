@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from parcelspark.operators import marts as M
 from parcelspark.plans import archive, audit, build, feeds, publish
 
-from conftest import rows_of
+from comparisons import rows_of
 
 
 def duck(data_dir, sql, tables):
