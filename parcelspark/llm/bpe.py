@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from parcelspark.llm.texts import per_text
 
 #: Cuts a text into the pieces that are encoded separately.
-PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECE = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers at most; beyond it, it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 _NONE = 1 << 62
 
