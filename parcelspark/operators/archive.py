@@ -31,10 +31,14 @@ SPANISH_MONTHS = [
 ]
 
 
+def is_unfinished_name(name: Column) -> Column:
+    """Lock files, hidden files and partial downloads, which aren't routed."""
+    return name.startswith("~$") | name.startswith(".") | F.lower(name).endswith(".tmp")
+
+
 def is_ignored_name(name: Column) -> Column:
-    """Lock files, hidden files and partial downloads never count as invoices."""
-    low = F.lower(name)
-    return name.startswith("~$") | name.startswith(".") | low.endswith(".tmp") | (name == "Thumbs.db")
+    """Those and the folder views of the file system never count as invoices."""
+    return is_unfinished_name(name) | (name == "Thumbs.db")
 
 
 def carrier_by_name(name: Column) -> Column:

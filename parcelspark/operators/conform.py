@@ -118,7 +118,7 @@ def destination_iso(lookup: DataFrame) -> DataFrame:
 
 def resolve_destinations(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per distinct trimmed destino: its lookup country and ISO code."""
-    keys = lines.select(trim_space("destino").alias("destino")).filter(F.col("destino").isNotNull()).distinct()
+    keys = lines.select(trim_space("destino").alias("destino")).distinct()
     codes = destination_iso(lookup)
     # ``codes`` is a fixed-size reference table (one row per plaza code).
     joined = keys.join(F.broadcast(codes), F.upper(keys.destino) == codes.code, "left")
@@ -159,7 +159,7 @@ def normalize_seur(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("peso").alias("weight_kg"),
         F.lit("ES").alias("origin_country"),
         F.coalesce(destination_override(dest_key), F.col("_iso")).alias("destination_country"),
-        F.coalesce(F.col("portes"), total - F.coalesce(fuel, F.lit(0.0)) - other).alias("base_cost"),
+        F.coalesce(F.col("portes"), F.coalesce(total, F.lit(0.0)) - F.coalesce(fuel, F.lit(0.0)) - other).alias("base_cost"),
         fuel.alias("fuel_surcharge"),
         other.alias("other_surcharges"),
         total.alias("total_net"),

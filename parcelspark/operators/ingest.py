@@ -66,7 +66,7 @@ def expected_headers(files: DataFrame) -> DataFrame:
     row per carrier, so joining it back is a small equi-join on carrier.
     """
     counts = files.filter(F.col("header").isNotNull()).groupBy("carrier", "header").count()
-    best = F.max_by("header", F.struct("count", F.lit(0) - F.size("header")))
+    best = F.min_by("header", F.struct(-F.col("count"), F.col("header")))
     return counts.groupBy("carrier").agg(best.alias("expected"))
 
 
@@ -173,8 +173,8 @@ def type_ups(charges: DataFrame) -> DataFrame:
         parse_decimal("entered_weight").alias("entered_weight"),
         parse_decimal("billed_weight").alias("billed_weight"),
         "billed_weight_unit",
-        F.when(F.col("zone").rlike("^[0-9]+$") & (F.col("zone").cast("decimal(38,0)") != 0),
-               F.col("zone").cast("bigint")).alias("zone"),
+        F.when(F.col("zone").rlike("^[0-9]+$") & (F.coalesce(F.col("zone").try_cast("bigint"), F.lit(0)) != 0),
+               F.col("zone").try_cast("bigint")).alias("zone"),
         "charge_category_code",
         F.when(code.rlike("^[0-9]+$"), F.regexp_replace(code, "^0+(?=[0-9])", "")).otherwise(code)
         .alias("charge_description_code"),
@@ -307,7 +307,7 @@ def type_wwex(shipments: DataFrame) -> DataFrame:
 
     ship_date = F.coalesce(d("shipment_date"), d("actual_pickup_date"), d("creation_date"), d("actual_delivery_date"))
     count = F.when(F.col("package_count").rlike(r"^[0-9]+(\.0*)?$"),
-                   F.regexp_replace("package_count", r"\.0*$", "").cast("bigint"))
+                   F.regexp_replace("package_count", r"\.0*$", "").try_cast("bigint"))
     total = parse_decimal("total_weight")
     per_package = F.try_divide(total, count.cast("double"))
     orig, dest = F.upper(F.col("origin_country")), F.upper(F.col("destination_country"))

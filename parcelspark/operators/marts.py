@@ -389,7 +389,10 @@ def report_service_mix(shipments: DataFrame) -> DataFrame:
         F.first("n").alias("n"), F.first("share").alias("share")
     )
     cols = [F.coalesce(F.col(f"{c}_n"), F.lit(0)).cast("bigint").alias(c) for c in SERVICE_CLASSES]
-    cols += [F.col(f"{c}_share").alias(f"{c}_cost_share") for c in SERVICE_CLASSES]
+    # A carrier without any of a class has no part of its cost; only a class without cost has no shares.
+    everyone = Window.partitionBy()
+    cols += [F.coalesce(f"{c}_share", F.when(F.max(f"{c}_share").over(everyone).isNotNull(), 0.0)).alias(f"{c}_cost_share")
+             for c in SERVICE_CLASSES]
     return counts.select("carrier", *cols)
 
 

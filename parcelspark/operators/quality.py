@@ -164,7 +164,7 @@ def schema_drift(classified_files: DataFrame) -> DataFrame:
     )
     counts = files.groupBy("carrier", "header").count()
     expected = counts.groupBy("carrier").agg(
-        F.max_by("header", F.struct("count", F.lit(0) - F.size("header"))).alias("expected")
+        F.min_by("header", F.struct(-F.col("count"), F.col("header"))).alias("expected")
     )
     joined = files.join(expected, "carrier")
     missing = F.array_except("expected", "header")

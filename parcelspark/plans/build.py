@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelspark.operators import conform as C
 from parcelspark.operators import ingest as I
 from parcelspark.session import keep
-from parcelspark.sources.tables import read_ordered, read_table
+from parcelspark.sources.tables import forget_scans, read_ordered, read_table, session_key
 
 FEEDS_WITH_LINES = ["seur", "ups", "correos", "wwex", "spring", "royalmail"]
 
@@ -34,11 +34,11 @@ def destination_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stage results kept per (session, data folder): typed lines per carrier and the
 # routed conformed rows.  They are persisted DataFrames, so every report of a
 # session reuses one computation; ``forget`` releases them when inputs change.
-_STAGES: dict[tuple[int, str, str], object] = {}
+_STAGES: dict[tuple[str, str, str], object] = {}
 
 
 def _stage(spark: SparkSession, data_dir: str, name: str, make):
-    key = (id(spark), data_dir.rstrip("/"), name)
+    key = (session_key(spark), data_dir.rstrip("/"), name)
     if key not in _STAGES:
         _STAGES[key] = make()
     return _STAGES[key]
@@ -46,7 +46,8 @@ def _stage(spark: SparkSession, data_dir: str, name: str, make):
 
 def forget(spark: SparkSession, data_dir: str | None = None) -> None:
     """Release the kept stages of a data folder (all folders when None)."""
-    for key in [k for k in _STAGES if k[0] == id(spark) and (data_dir is None or k[1] == data_dir.rstrip("/"))]:
+    forget_scans(spark, data_dir)
+    for key in [k for k in _STAGES if k[0] == session_key(spark) and (data_dir is None or k[1] == data_dir.rstrip("/"))]:
         value = _STAGES.pop(key)
         frames = value if isinstance(value, tuple) else (value,)
         for df in frames:

@@ -40,8 +40,9 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set to a shared file system.  Only when it is unset
-    (local runs and tests) a fresh local folder is created and registered.
+    On a cluster this must be set to a shared file system: executors could not
+    see each other's local folders.  Only a local session without the setting
+    gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="parcelspark-")
     sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -79,7 +79,7 @@ def read_delimited(spark: SparkSession, root: str, pattern: str = "*.csv", separ
     )
     first = 1 if has_header else 0
     body = exploded.filter((F.col("pos") >= first) & (F.col("line") != ""))
-    quoted = F.when(F.col("_sep") == ";", F.lit(";")).otherwise(F.lit(","))
+    quoted = F.concat(F.lit(r"\Q"), F.col("_sep"), F.lit(r"\E"))
     return body.select(
         "source_path",
         (F.col("pos") - first + 1).cast("bigint").alias("row_no"),

@@ -28,13 +28,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_SCANS: dict[tuple[int, str], DataFrame] = {}
+_SCANS: dict[tuple[str, str], DataFrame] = {}
+
+
+def session_key(spark: SparkSession) -> str:
+    """Tells sessions apart, also when Python uses an ended session's id again."""
+    return f"{spark.sparkContext.applicationId}/{id(spark)}"
+
+
+def forget_scans(spark: SparkSession, data_dir: str | None = None) -> None:
+    """List the files of a folder's tables (of all folders when None) again at the next read."""
+    folder = None if data_dir is None else data_dir.rstrip("/") + "/"
+    for key in [k for k in _SCANS if k[0] == session_key(spark) and (folder is None or k[1].startswith(folder))]:
+        del _SCANS[key]
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     """One DataFrame per (session, path): the footer is read once, and plans
     that read a table twice share one scan node, which Spark can reuse."""
-    key = (id(spark), path)
+    key = (session_key(spark), path)
     if key not in _SCANS:
         _SCANS[key] = spark.read.parquet(path)
     return _SCANS[key]
