@@ -18,6 +18,12 @@ def parse_decimal(c) -> Column:
     return F.when(c.rlike(_DECIMAL), c.cast("double"))
 
 
+def parse_european_decimal(c) -> Column:
+    """Text → double with comma or point as decimal mark; points before a comma group thousands ('1.204,50')."""
+    c = col_of(c)
+    return parse_decimal(F.when(c.contains(","), F.translate(c, ",.", ".")).otherwise(c))
+
+
 def parse_integer(c) -> Column:
     """Text → bigint when it is a whole number ('65', '65.0'); fractions and junk → null."""
     c = col_of(c)

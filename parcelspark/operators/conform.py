@@ -19,6 +19,7 @@ from parcelspark.functions.services import SERVICE_CLASSES, classify_service
 from parcelspark.functions.text import fold_key, trim_space
 from parcelspark.functions.util import row_sum
 from parcelspark.functions.weights import LB_TO_KG
+from parcelspark.operators.pallets import DACHSER_CHARGES
 
 # The canonical conformed columns (before currency conversion), in order.
 CONFORMED = [
@@ -339,6 +340,57 @@ def normalize_royalmail(dockets: DataFrame) -> DataFrame:
     return _conformed(df)
 
 
+def normalize_seitrans(lines: DataFrame) -> DataFrame:
+    """One row per charge line; lines of one shipment are not merged."""
+    amount = F.col("importo_totale_valuta")
+    return _conformed(lines.select(
+        F.lit("seitrans").alias("carrier"),
+        F.col("documento_numero").alias("invoice_id"),
+        F.col("documento_data").alias("invoice_date"),
+        F.col("spedizione_numero").alias("shipment_id"),
+        F.col("documento_data").alias("posting_date"),
+        F.col("riferimento_committente").alias("customer_ref"),
+        F.col("voce_descrizione").alias("service_raw"),
+        classify_service("seitrans", "voce_descrizione", carrier_is_value=True).alias("service_class"),
+        F.col("imballi").alias("bultos_count"),
+        F.col("peso_lordo").alias("weight_kg"),
+        to_iso2("mittente_nazione_descrizione").alias("origin_country"),
+        to_iso2("destinatario_nazione_descrizione").alias("destination_country"),
+        amount.alias("base_cost"),
+        F.lit(None).cast("double").alias("fuel_surcharge"),
+        F.lit(None).cast("double").alias("other_surcharges"),
+        amount.alias("total_net"),
+        F.lit("EUR").alias("currency"),
+        F.col("source_path").alias("source_file"),
+    ))
+
+
+def normalize_dachser(documents: DataFrame) -> DataFrame:
+    """One row per sales document; inbound documents are rejected first."""
+    way = F.col("salida_llegada")
+    return _conformed(documents.select(
+        F.lit("dachser").alias("carrier"),
+        F.col("factura").alias("invoice_id"),
+        F.col("fecha_factura").alias("invoice_date"),
+        F.col("documento_de_ventas").alias("shipment_id"),
+        F.col("fecha_documento").alias("posting_date"),
+        F.col("numero_de_pedido").alias("customer_ref"),
+        F.col("denominacion").alias("service_raw"),
+        classify_service("dachser", "denominacion", carrier_is_value=True).alias("service_class"),
+        F.col("bultos").alias("bultos_count"),
+        F.col("peso_neto").alias("weight_kg"),
+        to_iso2("pais_origen").alias("origin_country"),
+        to_iso2("pais_destino").alias("destination_country"),
+        F.col("portes").alias("base_cost"),
+        F.lit(None).cast("double").alias("fuel_surcharge"),
+        row_sum(*DACHSER_CHARGES).alias("other_surcharges"),
+        F.col("total").alias("total_net"),
+        F.lit("EUR").alias("currency"),
+        F.col("source_path").alias("source_file"),
+        F.when(way != "S", F.concat(F.lit("Sal./Lleg. = "), way)).alias("inbound"),
+    ), F.col("inbound"))
+
+
 # ---------------------------------------------------------------- routing and currency
 
 def union_carriers(frames: list[DataFrame]) -> DataFrame:

@@ -51,7 +51,8 @@ def _extra_problems(per_file: DataFrame, checks: list[tuple[str, str, Column]])
     return per_file.select("source_path", problems).filter("p.flag").select("source_path", "p.check", "p.column_name")
 
 
-def _finish(carrier: str, typed: DataFrame, violations: DataFrame) -> Ingested:
+def finish(carrier: str, typed: DataFrame, violations: DataFrame) -> Ingested:
+    """Split off the files with violations: lines of the others, and one failure row per failing file."""
     failures = Q.failures_from(violations, carrier)
     passing = typed.join(failures.select("source_path"), "source_path", "left_anti")
     return Ingested(passing, failures)
@@ -96,7 +97,7 @@ def ingest_seur(lines: DataFrame, files: DataFrame) -> Ingested:
     violations = Q.rule_violations(typed, Q.RULES["seur"]).unionByName(
         header_problems(files, typed.select("source_path").distinct(), "seur", "Sheet1")
     )
-    return _finish("seur", typed, violations)
+    return finish("seur", typed, violations)
 
 
 # ---------------------------------------------------------------- UPS
@@ -196,7 +197,7 @@ def ingest_ups(charges: DataFrame, files: DataFrame) -> Ingested:
         ("layout_width", "n_columns", F.coalesce(F.col("n_columns") > UPS_MAX_COLUMNS, F.lit(False))),
         ("ambiguous", "invoice_number", F.col("numbers") > 1),
     ]))
-    return _finish("ups", typed, violations)
+    return finish("ups", typed, violations)
 
 
 # ---------------------------------------------------------------- Correos
@@ -264,7 +265,7 @@ def ingest_correos(shipments: DataFrame) -> Ingested:
         ("band", "band_numero_factura", F.col("has_number") == 0),
         ("band", "band_fecha_factura", F.col("has_date") == 0),
     ]))
-    return _finish("correos", typed, violations)
+    return finish("correos", typed, violations)
 
 
 # ---------------------------------------------------------------- WWEX
@@ -334,7 +335,7 @@ def type_wwex(shipments: DataFrame) -> DataFrame:
 
 def ingest_wwex(shipments: DataFrame) -> Ingested:
     typed = keep(type_wwex(shipments))
-    return _finish("wwex", typed, Q.rule_violations(typed, Q.RULES["wwex"]))
+    return finish("wwex", typed, Q.rule_violations(typed, Q.RULES["wwex"]))
 
 
 # ---------------------------------------------------------------- Spring
@@ -360,7 +361,7 @@ def ingest_spring(lines: DataFrame) -> Ingested:
     violations = Q.rule_violations(typed, Q.RULES["spring"]).unionByName(
         _extra_problems(per_file, [("ambiguous", "invoice_number", F.col("numbers") > 1)])
     )
-    return _finish("spring", typed, violations)
+    return finish("spring", typed, violations)
 
 
 # ---------------------------------------------------------------- Royal Mail
@@ -414,4 +415,4 @@ def ingest_royalmail(records: DataFrame) -> Ingested:
     violations = Q.rule_violations(typed, Q.RULES["royalmail"]).unionByName(
         _extra_problems(counts, [("invoice_records", "document_number", F.col("invoice_records") != 1)])
     )
-    return _finish("royalmail", typed, violations)
+    return finish("royalmail", typed, violations)
