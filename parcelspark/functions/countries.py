@@ -25,7 +25,7 @@ COUNTRY_NAME_TO_ISO2 = {
     "BÉLGICA": "BE", "BELGICA": "BE", "BELGIUM": "BE",
     "ANDORRA": "AD",
     "AUSTRIA": "AT",
-    "SUIZA": "CH", "SWITZERLAND": "CH", "SUISSE": "CH",
+    "SUIZA": "CH", "SWITZERLAND": "CH",
     "POLONIA": "PL", "POLAND": "PL",
     "DINAMARCA": "DK",
     "SUECIA": "SE",

@@ -9,6 +9,7 @@ from parcelspark.functions.text import trim_space
 from parcelspark.operators import audit as AU
 from parcelspark.operators.ingest import distinct_positions
 from parcelspark.plans.build import destination_lookup
+from parcelspark.session import keep, new_run_dir
 from parcelspark.sources.tables import read_ordered, read_table
 
 
@@ -40,8 +41,15 @@ def audited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every web order re-priced from the tariff with its verdicts."""
-    return audited(spark, data_dir).select(*AU.AUDIT_COLUMNS)
+    """Every web order re-priced from the tariff with its verdicts.
+
+    Writes these rows as ``orders`` and the order export with expected totals as ``export`` into a new run folder.
+    """
+    run = new_run_dir(spark, "audit")
+    judged = keep(audited(spark, data_dir))
+    judged.select(*AU.AUDIT_COLUMNS).write.parquet(f"{run}/orders")
+    AU.comparison(read_table(spark, data_dir, "web_orders"), judged).write.parquet(f"{run}/export")
+    return spark.read.parquet(f"{run}/orders")
 
 
 def audit_principal_line(spark: SparkSession, data_dir: str) -> DataFrame:

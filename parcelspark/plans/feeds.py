@@ -219,7 +219,7 @@ def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = [("ups_charges", "receiver_country"), ("ups_charges", "sender_country"), ("spring_lines", "country"),
                ("wwex_shipments", "destination_country"), ("plaza_codes", "country")]
     raw = _union([read_table(spark, data_dir, t, [c]).select(F.col(c).alias("raw")) for t, c in sources])
-    return raw.filter(F.col("raw").isNotNull()).distinct().select("raw", to_iso2("raw").alias("iso2"))
+    return raw.distinct().select("raw", to_iso2("raw").alias("iso2"))
 
 
 def classify_services(spark: SparkSession, data_dir: str) -> DataFrame:
