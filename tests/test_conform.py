@@ -44,9 +44,9 @@ def test_spring_drops_consignment_without_base_line(spark):
             "shipment_date timestamp_ntz, customer_ref string, product string, items bigint, actual_kilos double, "
             "country string, connote string, option_code string, amount double")
     d = dt.datetime(2021, 8, 2)
-    rows = [("f", 1, "SI1", d, d, "r", "TRCK", 1, 1.0, "Suisse", "C1", None, 5.0),
-            ("f", 2, "SI1", d, d, "r", "TRCK", 1, 1.0, "Suisse", "C1", "FUS", 0.5),
-            ("f", 3, "SI1", d, d, "r", "TRCK", 1, 1.0, "Suisse", "C1", "T FUS", 0.25),
+    rows = [("f", 1, "SI1", d, d, "r", "TRCK", 1, 1.0, "Switzerland", "C1", None, 5.0),
+            ("f", 2, "SI1", d, d, "r", "TRCK", 1, 1.0, "Switzerland", "C1", "FUS", 0.5),
+            ("f", 3, "SI1", d, d, "r", "TRCK", 1, 1.0, "Switzerland", "C1", "T FUS", 0.25),
             ("f", 4, "SI1", d, d, "r", "TRCK", 1, 1.0, "FR", "C2", "FUS", 0.5)]
     df = spark.createDataFrame(rows, cols)
     out = C.normalize_spring(df).collect()

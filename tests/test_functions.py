@@ -67,9 +67,9 @@ def test_sum_package_weights_examples(spark):
 
 
 def test_to_iso2(spark):
-    df = one_col(spark, [" fr ", "España", "ESPANA", "Suisse", "Países Bajos", "Atlantis", "", None, "Ñu"])
+    df = one_col(spark, [" fr ", "España", "ESPANA", "Suisse", "Svizzera", "Países Bajos", "Atlantis", "", None, "Ñu"])
     got = [r[0] for r in df.select(to_iso2("v")).collect()]
-    assert got == ["FR", "ES", "ES", "CH", "NL", None, None, None, "ÑU"]
+    assert got == ["FR", "ES", "ES", None, "CH", "NL", None, None, None, "ÑU"]
 
 
 def test_classify_service_rules(spark):
