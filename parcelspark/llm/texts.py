@@ -60,11 +60,16 @@ def span_report(found: DataFrame, key: str, spans: str, base: list[str]) -> Data
     )
 
 
+#: Matches that are placed one after the other before their list is joined with the others.
+_RUN = 1_000
+
+
 def find_matches(text: Column, pattern: str) -> Column:
     """All matches of a Java regular expression as an array of (start, end, value), in code points.
 
     The lengths of the matches and of what lies between them give the places, so everything stays in the JVM.
-    Null for a null text.
+    They are added up in runs, as a list that grows by one match at a time would be copied for each.  Null for a
+    null text.
     """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
@@ -77,4 +82,18 @@ def find_matches(text: Column, pattern: str) -> Column:
         found = F.struct(start.alias("start"), end.alias("end"), x.value.alias("value"))
         return F.struct(end.alias("at"), F.concat(done.found, F.array(found)).alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done.found)
+    def placed(pairs: Column) -> Column:
+        def add_run(done: Column, first: Column) -> Column:
+            run = F.aggregate(F.slice(pairs, first, _RUN), F.struct(done.at.alias("at"), none.alias("found")), add)
+            return F.transform(F.array(run), lambda r: F.struct(
+                r.at.alias("at"), F.concat(done.runs, F.array(r.found)).alias("runs"),
+            ))[0]
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(pairs)), F.lit(_RUN))
+        return F.aggregate(
+            firsts, F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("runs")),
+            add_run, lambda done: F.flatten(done.runs),
+        )
+
+    # Arguments of functions are values: thus the text is searched once, and not for each run.
+    return F.transform(F.array(pairs), placed)[0]
