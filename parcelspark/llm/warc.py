@@ -48,13 +48,13 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode("ascii")
 
 
-def _record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One record as a gzip member.  A revisit keeps the HTTP head, which tells the payload's length."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if refers_to is not None else head + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id}>" if page_id is not None else f"<urn:uuid:{uuid.uuid4()}>",
         "WARC-Target-URI": " ".join(url.split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
@@ -72,7 +72,7 @@ def _parse(member: bytes) -> tuple:
     head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
+    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if fields.get(name, "").startswith("<urn:page:") else None
     kind = fields["WARC-Type"]
     length = int(http.rpartition(b"Content-Length: ")[2])
     digest = digest_of(payload) if kind == "response" else fields["WARC-Payload-Digest"].removeprefix("sha1:")
@@ -88,16 +88,19 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Write ``pages`` as archives with their index and directory into ``folder``, which all executors share.
 
     Of pages with equal payloads the one with the greatest key is a response, the others refer to it.  Null html
-    is an empty payload, a null url an empty one; keys must be whole numbers and differ.  Each task writes files of
+    is an empty payload, a null url an empty one.  Keys are whole numbers; rows that repeat the greatest key of
+    their payload are all responses, and so are rows without a key, which nothing can refer to.  Each task writes files of
     its own name; the directory names only those of tasks that ended well, so a repeated task does no harm.
     """
-    digests = pages.select(F.col(key).alias("page_id"), per_text(digest_of, "string")(F.col(html)).alias("digest"))
+    digest = per_text(digest_of, "string")(F.col(html)).alias("digest")
+    digests = pages.select(F.col(key).alias("page_id"), digest).filter("page_id is not null").distinct()
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
     revisits = digests.join(kept.filter("refers_to != least"), "digest").filter("page_id != refers_to")
     captures = pages.select(
         F.col(key).alias("page_id"), F.coalesce(F.col(url), F.lit("")).alias("url"),
-        per_text(url_key, "string")(F.col(url)).alias("url_key"), F.col(html).cast("binary").alias("payload"),
-    ).join(broadcast_if_small(materialize(revisits.select("page_id", "refers_to"))), "page_id", "left")
+        per_text(url_key, "string")(F.col(url)).alias("url_key"), F.col(html).cast("binary").alias("payload"), digest,
+    ).join(broadcast_if_small(materialize(revisits.select("page_id", "digest", "refers_to"))), ["page_id", "digest"], "left")
+    captures = captures.select("page_id", "url", "url_key", "payload", "digest", "refers_to")
     captures = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,12 +118,12 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 return pd.DataFrame([row], columns=["first_key", "file", "at", "size", "captures"])
 
             for batch in batches:
-                for page_id, address, place, payload, refers_to in batch.itertuples(index=False):
-                    payload = payload or b""
-                    refers_to = None if pd.isna(refers_to) else int(refers_to)
-                    record = _record(page_id, address, payload, digest_of(payload), refers_to)
+                batch = batch.astype({"page_id": "Int64", "refers_to": "Int64"}).astype(object)
+                for page_id, address, place, payload, digest, refers_to in batch.itertuples(index=False):
+                    page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
+                    record = _record(page_id, address, payload or b"", digest, refers_to)
                     archive.write(record)
-                    entries.append((place, int(page_id), at, len(record)))
+                    entries.append((place, page_id, at, len(record)))
                     at += len(record)
                     if len(entries) == BLOCK:
                         yield close_block()
@@ -159,7 +162,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _records(rows: list[tuple]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=[x.split()[0] for x in RECORDS.split(",")])
-    return frame.astype({"refers_to": "Int64"})
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def look_up(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
