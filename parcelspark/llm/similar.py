@@ -138,10 +138,10 @@ def similar_documents(
     ))).otherwise(F.transform(partners, lambda other: F.struct(
         F.xxhash64("family").alias("task"), F.least(part, other).alias("low"), F.greatest(part, other).alias("high"),
     )))
-    members = broadcast_if_small(materialize(members.select("id", "family", tasks.alias("tasks"))))
+    members = broadcast_if_small(materialize(members))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(members, "id")
-    texts = texts.withColumn("members", per_text(lambda data: shingles(data, words).tobytes(), "binary")(F.col("text")))
-    blocks = texts.select("id", "family", "members", F.explode("tasks").alias("t")).select("id", "family", "members", "t.*")
+    texts = texts.select("id", "family", "parts", per_text(lambda data: shingles(data, words).tobytes(), "binary")(F.col("text")).alias("members"))
+    blocks = texts.select("id", "family", "members", F.explode(tasks).alias("t")).select("id", "family", "members", "t.*")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         def links() -> Iterator[pd.DataFrame]:
