@@ -1,12 +1,14 @@
 """Passages that stand in several texts: only the first occurrence stays.
 
-Texts are cut into sentences and lines.  A digest of each one's words is grouped over the whole corpus, and all
+Texts are cut into sentences and lines, and long ones of these at words that their hash selects, so that the same
+words are cut alike wherever they stand.  A digest of each one's words is grouped over the whole corpus, and all
 occurrences but the one in the least document are repeats.  Neighbouring repeats form a passage.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -21,12 +23,29 @@ from parcelspark.session import materialize
 #: Words of a removed passage at least; shorter repeats are phrases that texts may share by chance.
 PASSAGE_WORDS = 20
 
-_UNIT = re.compile(r"[^.!?\n]*[.!?\n]*\s*").findall
+#: Sentences with more spaces than this are cut further: after one of 8 different words, and 4 words at least.
+LONG_SENTENCE = 16
+ONE_OF, LEAST_UNIT = 8, 4
+
+_SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*\s*").findall
+_WORD = re.compile(r"\S+\s*").finditer
 
 
 def units(text: str) -> list[str]:
-    """Sentences and lines with what follows them; joined they are ``text``."""
-    return _UNIT(text)[:-1]
+    """Sentences, lines and parts of long ones with what follows them; joined they are ``text``."""
+    found = []
+    for sentence in _SENTENCE(text)[:-1]:
+        start = 0
+        if sentence.count(" ") > LONG_SENTENCE:
+            count = 0
+            for word in _WORD(sentence):
+                count += 1
+                if count >= LEAST_UNIT and zlib.crc32(b"".join(words_of(word[0].encode("utf-8")))) % ONE_OF == 0:
+                    found.append(sentence[start : word.end()])
+                    start, count = word.end(), 0
+        if start < len(sentence):
+            found.append(sentence[start:])
+    return found
 
 
 def _digests(data: bytes) -> np.ndarray:
@@ -40,7 +59,7 @@ def remove_repeats(
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and their places in the text as it was as ``into``.
 
-    ``into`` is an array of (start, end) in code points.  Of equal sentences or lines, the one with the least key,
+    ``into`` is an array of (start, end) in code points.  Of equal units, the one with the least key,
     then the first in its text, stays; letter case and punctuation don't matter.  Neighbouring repeats are cut if
     they have ``least_words`` words together.  Rows that share a key count as one document.  Null texts stay null.
     A column already named ``into`` is replaced.

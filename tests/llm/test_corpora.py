@@ -3,7 +3,7 @@
 import random
 
 from parcelspark.llm.chats import format_chats
-from parcelspark.llm.repeats import remove_repeats
+from parcelspark.llm.repeats import remove_repeats, units
 from parcelspark.llm.similar import keep_one_of_similar, similar_documents
 from parcelspark.llm.warc import look_up, read_archives, write_archives
 
@@ -56,6 +56,18 @@ def test_repeated_passages_stay_once(spark):
     assert found[3].text == "First. Short." and found[4].text is None
 
 
+def test_passages_repeat_within_long_sentences(spark):
+    shared = " ".join(f"word{i}" for i in range(60))
+    texts = {1: f"Here it starts and then {shared} until it ends.", 2: f"Elsewhere, {shared.replace('word30 ', 'word30, ')} goes on."}
+    assert all("".join(units(text)) == text for text in texts.values())
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    found = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert found[1].text == texts[1]
+    assert found[2].text.startswith("Elsewhere,") and found[2].text.endswith("goes on.")
+    left = [w for w in found[2].text.split() if w.startswith("word")]
+    assert len(left) < 30 and len(found[2].text) + sum(s.end - s.start for s in found[2].removed) == len(texts[2])
+
+
 def test_only_whole_conversations_are_rendered(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|> hello"), (3, 0, "user", "hi"),
@@ -79,3 +91,12 @@ def test_archives_return_every_page(spark, tmp_path):
     assert bytes(rows[1].payload).decode() == "<p>é</p>"
     wanted = spark.createDataFrame([("http://a.example.com/",), ("http://none.example.com/",), (None,)], "url string")
     assert {r.page_id for r in look_up(wanted, folder).collect()} == {2, 4, 5}
+
+
+def test_archives_of_repeated_rows_and_rows_without_a_key(spark, tmp_path):
+    pages = [(1, "http://a.example.com/", "same"), (1, "http://a.example.com/", "same"), (1, None, "other"),
+             (2, "http://a.example.com/", "same"), (2, "http://a.example.com/", "same"), (None, "http://a.example.com/", "same")]
+    folder = str(tmp_path / "archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    found = [(r.page_id or 0, r.record_type, r.refers_to or 0) for r in read_archives(spark, folder).collect()]
+    assert sorted(found) == [(0, "response", 0), (1, "response", 0), (1, "revisit", 2), (1, "revisit", 2), (2, "response", 0), (2, "response", 0)]

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelspark.llm.automaton import Scanner
 from parcelspark.llm.bpe import PIECE, Encoder, decode_texts, encode_texts, read_vocabulary
@@ -12,6 +13,7 @@ from parcelspark.llm.credentials import RULES, find_secrets, redact_secrets
 from parcelspark.llm.decontaminate import find_contamination, remove_contaminated
 from parcelspark.llm.personal import BASE_KINDS, classify_spans, fit_model, propose_spans
 from parcelspark.llm.quality import assess_quality, keep_good
+from parcelspark.llm.texts import find_matches
 from parcelspark.llm.token_counts import CountTree, count_tokens
 
 
@@ -126,3 +128,11 @@ def test_personal_data_of_made_up_people(spark):
     assert found[1] == ["jo@example.com", "10.0.0.30", "4111 1111 1111 1111", "+1 (555) 010-9999"]
     assert found[2] == [] and [s.kind for s in found[3]] == ["ip"]
     assert fit_model(propose_spans(docs.limit(0))).reliability
+
+
+def test_places_of_many_matches(spark):
+    texts = ["é ".join(f"ab{i}x" for i in range(n)) for n in (2500, 1000, 1)] + ["", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").select("id", find_matches(F.col("text"), "[0-9]+").alias("m"))
+    for row in found.collect():
+        text = texts[row.id]
+        assert row.m is None if text is None else [tuple(m) for m in row.m] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
