@@ -1,14 +1,13 @@
 """Passages that stand in several texts: only the first occurrence stays.
 
-Texts are cut into sentences and lines, and long ones of these at words that their hash selects, so that the same
-words are cut alike wherever they stand.  A digest of each one's words is grouped over the whole corpus, and all
-occurrences but the one in the least document are repeats.  Neighbouring repeats form a passage.
+Texts are cut into sentences and lines, and long ones of these after words that end in certain letters, so that
+the same words are cut alike wherever they stand.  A digest of each one's words is grouped over the whole corpus, and
+all occurrences but the one in the least document are repeats.  Neighbouring repeats form a passage.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -23,28 +22,22 @@ from parcelspark.session import materialize
 #: Words of a removed passage at least; shorter repeats are phrases that texts may share by chance.
 PASSAGE_WORDS = 20
 
-#: Sentences with more spaces than this are cut further: after one of 8 different words, and 4 words at least.
+#: Sentences with more spaces than this are cut further.
 LONG_SENTENCE = 16
-ONE_OF, LEAST_UNIT = 8, 4
 
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*\s*").findall
-_WORD = re.compile(r"\S+\s*").finditer
+#: Four words or more, up to one that ends in a sign that about one in eight words ends in.
+_PART = re.compile(r"(?:\S++\s++){3,}?\S*[dglDGL13][^\w\s]*+\s++|.+", re.DOTALL).findall
 
 
 def units(text: str) -> list[str]:
     """Sentences, lines and parts of long ones with what follows them; joined they are ``text``."""
     found = []
     for sentence in _SENTENCE(text)[:-1]:
-        start = 0
         if sentence.count(" ") > LONG_SENTENCE:
-            count = 0
-            for word in _WORD(sentence):
-                count += 1
-                if count >= LEAST_UNIT and zlib.crc32(b"".join(words_of(word[0].encode("utf-8")))) % ONE_OF == 0:
-                    found.append(sentence[start : word.end()])
-                    start, count = word.end(), 0
-        if start < len(sentence):
-            found.append(sentence[start:])
+            found += _PART(sentence)
+        else:
+            found.append(sentence)
     return found
 
 
