@@ -68,6 +68,23 @@ def test_passages_repeat_within_long_sentences(spark):
     assert len(left) < 30 and len(found[2].text) + sum(s.end - s.start for s in found[2].removed) == len(texts[2])
 
 
+def test_passages_repeat_within_long_sentences_of_any_language(spark):
+    choose = random.Random(7)
+    french = "une maison blanche avec sa petite porte verte et son vieux toit rouge que nous avons vue hier matin sous la pluie fine".split()
+    russian = "белый дом стоит у широкой реки где старый мост ведёт через воду к зелёному лесу и дальше на север".split()
+    chinese = [chr(0x4E00 + i) for i in range(900)]
+    for words, space in ((french, " "), (russian, " "), (chinese, "")):
+        def some(n):
+            return space.join(choose.choice(words) for _ in range(n))
+        shared = [some(50) for _ in range(40)]
+        rows = [(2 * i + j, space.join([some(9 + 5 * j), text, some(12 - 4 * j)])) for i, text in enumerate(shared) for j in (0, 1)]
+        found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+        for key, text in rows:
+            assert "".join(units(text)) == text
+            cut = [text[s.start:s.end].strip() for s in found[key].removed]
+            assert len(cut) == key % 2 and all(c in text and c in rows[key - 1][1] for c in cut)
+
+
 def test_only_whole_conversations_are_rendered(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|> hello"), (3, 0, "user", "hi"),
