@@ -6,18 +6,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.texts import per_text
+from parcelspark.llm.texts import broadcast_if_small, per_text
+from parcelspark.session import materialize
 
-#: A line is boilerplate if this share of a host's different texts has it, and this many of them.
-LINE_SHARE = 0.1
+#: A line is boilerplate if so many different texts of a host have it, however large the host is.
 LINE_TEXTS = 20
 #: A document is depleted if less than this share of its characters is left without boilerplate lines.
 LEFT_SHARE = 0.5
 #: Words of a document at least, and the most of 100 words that may lie in repeated three-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED = 50
-#: Rows of the table of boilerplate lines up to which it is sent to all executors.
-SMALL_TABLE = 100_000
 
 MEASURES = "n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long"
 _SPACES = b" \t\n\r\x0b\x0c"
@@ -60,25 +58,23 @@ def _line_keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), key)
 
 
-def boilerplate_lines(
-    docs: DataFrame, text: str = "text", host: str = "source", share: float = LINE_SHARE, least: int = LINE_TEXTS
-) -> DataFrame:
-    """One row per host (null: empty name) with the hashes of the lines that too many of its texts have.
+def _host(host: str) -> Column:
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
+def _lines(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """(host, text_key, line) for the different lines of each text."""
+    keys = F.array_distinct(F.array_compact(_line_keys(F.col(text))))
+    return docs.filter(F.col(text).isNotNull()).select(_host(host).alias("host"), F.xxhash64(text).alias("text_key"), F.explode(keys).alias("line"))
+
+
+def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source", least: int = LINE_TEXTS) -> DataFrame:
+    """(host, line) for the hashes of lines that ``least`` texts of a host have; a null host has an empty name.
 
-    Copies of a text count once, so that a text isn't boilerplate because it was copied.  A host has at most its
-    mean number of lines divided by ``share`` such lines.
+    Copies of a text count once, so that a text isn't boilerplate because it was copied.
     """
-    texts = docs.filter(F.col(text).isNotNull()).select(
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("text_key"),
-        F.array_distinct(_line_keys(F.col(text))).alias("lines"),
-    )
-    # A null line stands for the text itself, so one pass also counts the texts of each host.
-    pairs = texts.select("host", "text_key", F.explode(F.concat(F.array_compact("lines"), F.array(F.lit(None).cast("long")))).alias("line"))
-    counts = pairs.distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
-    counts = counts.filter((F.col("texts") >= least) | F.col("line").isNull())
-    of_host = counts.filter(F.col("line").isNull()).select("host", F.col("texts").alias("all_texts"))
-    common = counts.filter(F.col("line").isNotNull()).join(of_host, "host").filter(F.col("texts") >= share * F.col("all_texts"))
-    return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
+    counts = _lines(docs, text, host).distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
+    return counts.filter(F.col("texts") >= least).select("host", "line")
 
 
 def assess_quality(
@@ -90,12 +86,11 @@ def assess_quality(
     of boilerplate lines.  A null text counts as empty and fails; its ``clean`` text is null.  Columns that already
     have these names are replaced.
     """
-    common = boilerplate_lines(docs, text, host)
-    common = common.select(F.col("host").alias("_host"), F.col("lines").alias("_common"))
-    common = common.persist()
-    if common.select(F.coalesce(F.sum(F.size("_common")), F.lit(0))).first()[0] <= SMALL_TABLE:
-        common = F.broadcast(common)
-    joined = docs.join(common, F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"), "left")
+    common = broadcast_if_small(materialize(boilerplate_lines(docs, text, host)))
+    # The boilerplate lines of each text that has any; copies of a text share them.
+    common = _lines(docs, text, host).join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_set("line").alias("_common"))
+    common = broadcast_if_small(materialize(common.withColumnsRenamed({"host": "_host", "text_key": "_text_key"})))
+    joined = docs.join(common, (_host(host) == F.col("_host")) & (F.xxhash64(text) == F.col("_text_key")), "left")
     lines, keys = F.split(F.col(text), "\n"), _line_keys(F.col(text))
     left = F.filter(F.arrays_zip(lines.alias("line"), keys.alias("key")),
                     lambda x: x.key.isNull() | ~F.array_contains(F.col("_common"), x.key))
@@ -107,7 +102,7 @@ def assess_quality(
     depleted = F.coalesce(F.length(clean) < LEFT_SHARE * F.length(text), F.lit(False))
     names = [x.split(":")[0] for x in MEASURES.split(",")]
     quality = F.struct(*(m[x].alias(x) for x in names), failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
-    return joined.withColumn(into, quality).drop("_measures", "_host", "_common")
+    return joined.withColumn(into, quality).drop("_measures", "_host", "_text_key", "_common")
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:

@@ -119,6 +119,16 @@ def test_quality_measures_and_boilerplate(spark):
     assert all("Share" not in r.text for r in keep_good(docs).collect())
 
 
+def test_lines_of_many_texts_are_boilerplate_in_a_large_host(spark):
+    prose = lambda i: " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60))
+    rows = [(i, prose(i) + ("\nShare this page now" if i < 30 else ""), "large") for i in range(600)]
+    rows += [(1000 + i, prose(i) + "\nShare this page now", "small") for i in range(5)] + [(2000, "Share this page now\n" * 30 + prose(0), "large")]
+    found = {r.doc_id: r for r in assess_quality(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert len(found) == len(rows) and all(found[key].quality.kept for key, _, _ in rows[:-1])
+    assert all(found[i].clean_text == prose(i) for i in range(600))
+    assert all("Share" in found[1000 + i].clean_text for i in range(5)) and not found[2000].quality.kept
+
+
 def test_personal_data_of_made_up_people(spark):
     text = "é mail jo@example.com, 10.0.0.300 or 10.0.0.30; card 4111 1111 1111 1111; +1 (555) 010-9999. Dear Mr John Smith"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "version 1.2.3.4")], "doc_id int, text string")
