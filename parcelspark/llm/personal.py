@@ -59,7 +59,7 @@ KINDS = [
          r"(?i)(phone|tel|call|fax|mobile|móvil|handy)"),
     Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", r"^(?!000|666|9)",
          r"(?i)(ssn|social|security|\bid\b|passport)"),
-    Kind("person", r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Sr|Sra|Mme)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?", "r",
+    Kind("person", r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Sr|Sra|Mme)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?", " ",
          r" (Anna|Ana|Carlos|David|Emma|Hans|James|Jean|John|José|Juan|Laura|Maria|María|Marie|Mary|Michael|Paul|Peter|Robert|Sarah|Thomas)\b",
          r"(?i)(name|contact|dear|by|signed)"),
 ]

@@ -140,6 +140,13 @@ def test_personal_data_of_made_up_people(spark):
     assert fit_model(propose_spans(docs.limit(0))).reliability
 
 
+def test_persons_with_any_title_are_proposed(spark):
+    # Made-up people.
+    docs = spark.createDataFrame([(1, "Ms. Adams called at noon."), (2, "Mme Dubois a dit oui.")], "doc_id int, text string")
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.proposed] for r in propose_spans(docs).collect()} == {
+        1: [("person", 0, 9)], 2: [("person", 0, 10)]}
+
+
 def test_places_of_many_matches(spark):
     texts = ["é ".join(f"ab{i}x" for i in range(n)) for n in (2500, 1000, 1)] + ["", None]
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").select("id", find_matches(F.col("text"), "[0-9]+").alias("m"))
