@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.texts import broadcast_if_small, per_text
+from parcelspark.llm.texts import per_text
 from parcelspark.session import materialize
 
 #: Words of a removed passage at least; shorter repeats are phrases that texts may share by chance.
@@ -28,6 +28,9 @@ NEIGHBOURS = 15
 #: A digest takes in so many words at least, from before a shorter unit, as a few words recur anywhere by chance.
 LEAST_COMPARED = 7
 
+#: The last place in a bit array that tells which digests may repeat (16 MB).
+_MARKS = (1 << 27) - 1
+
 #: White space and punctuation.
 _BETWEEN = (
     r"\s\x00-/:-@\[-`{-\xa1\xa7\xab\xb6\xb7\xbb\xbf\u060c\u061b\u061f\u06d4\u0964\u0965"
@@ -99,6 +102,18 @@ def _digests(data: bytes) -> np.ndarray:
     return np.array(found, dtype=np.uint64).view(np.int64)
 
 
+def _marks(repeated: DataFrame) -> np.ndarray:
+    """A bit array of fixed size with a mark for each digest in the table: what has no mark there doesn't repeat."""
+    place = F.col("digest").bitwiseAND(F.lit(_MARKS))
+    blocks = repeated.groupBy(F.shiftright(place, 15).alias("block")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("marks")
+    )
+    bits = np.zeros((_MARKS + 1) >> 3, dtype=np.uint8)
+    for block, marks in blocks.collect():
+        bits[block << 12 : (block + 1) << 12] = np.frombuffer(marks, dtype=np.uint8)
+    return bits
+
+
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "removed", least_words: int = PASSAGE_WORDS
 ) -> DataFrame:
@@ -106,15 +121,27 @@ def remove_repeats(
 
     ``into`` is an array of (start, end) in code points.  Of equal units, the one with the least key,
     then the first in its text, stays; letter case and punctuation within sentences don't matter.  Neighbouring repeats
-    are cut if they have ``least_words`` words together.  Rows that share a key count as one document.  Null texts stay null.
-    A column already named ``into`` is replaced.
+    are cut if they have ``least_words`` words together.  Rows that share key and text count as one document, and those that
+    share only the key as several.  Rows without a key stay as they are, and null texts stay null.  A column already named
+    ``into`` is replaced.
     """
-    digests = docs.select(F.col(key).alias("id"), per_text(_digests, "array<long>")(F.col(text)).alias("units"))
-    found = digests.select("id", F.posexplode("units").alias("unit", "digest")).filter("id is not null")
-    first = found.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.max(F.struct("id", "unit")).alias("last"))
-    first = broadcast_if_small(materialize(first.filter("first != last").select("digest", "first")))
-    repeats = found.join(first, "digest").filter(F.struct("id", "unit") != F.col("first"))
-    repeats = repeats.groupBy("id").agg(F.collect_set("unit").alias("_repeats")).withColumnRenamed("id", "_id")
+    document = [F.col(key).alias("id"), F.xxhash64(text).alias("version")]  # rows with one key may have different texts
+    found = docs.filter(F.col(key).isNotNull()).select(*document, F.posexplode(per_text(_digests, "array<long>")(F.col(text))))
+    place = F.struct("id", "version", F.col("pos").alias("unit")).alias("place")
+    first = found.select(F.col("col").alias("digest"), place).groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    first = materialize(first.filter("n > 1").select("digest", "first"))
+    bits = _marks(first)
+
+    def marked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        digests = _digests(data)
+        units = np.flatnonzero(bits[(digests & _MARKS) >> 3] >> (digests & 7).astype(np.uint8) & 1)
+        return units, digests[units]
+
+    found = docs.filter(F.col(key).isNotNull()).select(*document, per_text(marked, "unit:array<int>,digest:array<long>")(F.col(text)).alias("found"))
+    found = found.select("id", "version", F.inline(F.arrays_zip("found.unit", "found.digest")))
+    # Merge joins at every size, as what is joined grows with the texts.
+    repeats = found.join(first.hint("merge"), "digest").filter(F.struct("id", "version", "unit") != F.col("first"))
+    repeats = repeats.groupBy("id", "version").agg(F.collect_set("unit").alias("units"))
 
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
@@ -140,5 +167,7 @@ def remove_repeats(
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     udf = F.pandas_udf(cut, "text:string,removed:array<struct<start:int,end:int>>")
-    joined = docs.join(repeats, F.col(key) == F.col("_id"), "left").withColumn("_cut", udf(F.col(text), F.col("_repeats")))
-    return joined.withColumns({text: F.col("_cut.text"), into: F.col("_cut.removed")}).drop("_cut", "_id", "_repeats")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *document)
+    joined = rows.join(repeats.hint("merge"), ["id", "version"], "left").select("row", udf(F.col("row")[text], F.col("units")).alias("cut"))
+    kept = {name: F.col("row")[name] for name in docs.columns} | {text: F.col("cut.text"), into: F.col("cut.removed")}
+    return joined.select(*(column.alias(name) for name, column in kept.items()))

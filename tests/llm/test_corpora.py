@@ -1,6 +1,9 @@
 """Operators that compare texts with each other, and the archives, against plain versions."""
 
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from parcelspark.llm.chats import format_chats
 from parcelspark.llm.repeats import remove_repeats, units
@@ -85,6 +88,42 @@ def test_passages_repeat_within_long_sentences_of_any_language(spark):
             assert len(cut) == key % 2 and all(c in text and c in rows[key - 1][1] for c in cut)
 
 
+def words_in(text):
+    return re.findall(r"\w+", (text or "").lower())
+
+
+def test_no_long_passage_stands_in_two_texts(spark):
+    choose = random.Random(11)
+    names = [f"n{i}" for i in range(5_000)]
+    shared = [choose.choices(names, k=60) for _ in range(8)]
+    rows = []
+    for i in range(60):
+        words = choose.choices(names, k=30)
+        for passage in choose.sample(shared, k=choose.randint(0, 3)):
+            words += passage + choose.choices(names, k=25)
+        rows.append((i // 2, " ".join(w + ("." if w[-1] == "7" else choose.choice(["", "", ","])) for w in words), i))  # two for each key
+    rows += [rows[0], (None, rows[3][1], 98), (7, None, 99)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, _id int").withColumn("units", F.lit("kept"))
+    found = remove_repeats(docs).collect()
+    texts = {r._id: r.text for r in found}
+    assert len(found) == len(rows) and all(r.units == "kept" for r in found)
+    assert texts[98] == rows[3][1] and texts[99] is None
+    before = {number: text for _, text, number in rows}
+    standing = {}
+    for number, text in texts.items():
+        if number == 98:
+            continue
+        words = words_in(text)
+        for i in range(len(words) - 49):
+            assert standing.setdefault(tuple(words[i : i + 50]), number) == number
+        # What went stands elsewhere, and nothing else went.
+        for span in next(r.removed for r in found if r._id == number):
+            passage = " ".join(words_in(before[number][span.start : span.end]))
+            assert sum(passage in " ".join(words_in(other)) for other in before.values()) > 1
+    kept = {w for text in texts.values() for w in words_in(text)}
+    assert kept == {w for text in before.values() for w in words_in(text)}
+
+
 def test_only_whole_conversations_are_rendered(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|> hello"), (3, 0, "user", "hi"),
