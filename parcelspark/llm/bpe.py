@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +20,8 @@ from parcelspark.llm.texts import per_text
 #: Cuts a text into the pieces that are encoded separately.
 PIECE = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a worker remembers at most; beyond it, it starts afresh.
-REMEMBERED = 1_200_000
+#: Bytes of encoded pieces that a task remembers at most, and those that stay for later tasks; Python adds to each piece.
+REMEMBERED, KEPT, _OVERHEAD = 180_000_000, 50_000_000, 130
 
 _NONE = 1 << 62
 
@@ -40,12 +43,22 @@ class Encoder(dict):
         self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.longest = max(map(len, self.ranks))
         self.pieces = regex.compile(PIECE).findall
+        self.size = 0
+
+    def forget_rare(self) -> None:
+        """Free the memory of all pieces but the first ones, as frequent pieces come early."""
+        if self.size > KEPT:
+            first = list(islice(self.items(), KEPT // (_OVERHEAD + 20)))
+            self.clear()
+            self.update(first)
+            self.size = sum(len(piece) + len(packed) + _OVERHEAD for piece, packed in first)
 
     def __missing__(self, piece: str) -> bytes:
         packed = struct.pack(f"<{len(ids := self.merge(piece.encode('utf-8')))}I", *ids)
         if len(piece) <= 100:
-            if len(self) >= REMEMBERED:
-                self.clear()
+            if self.size > REMEMBERED:
+                self.forget_rare()
+            self.size += len(piece) + len(packed) + _OVERHEAD
             self[piece] = packed
         return packed
 
@@ -117,7 +130,7 @@ class Encoder(dict):
 
 @lru_cache(maxsize=4)
 def shared_encoder(vocabulary: bytes) -> Encoder:
-    """One encoder for each vocabulary and worker process, so that later tasks find the remembered pieces."""
+    """One encoder for each vocabulary and worker process, as reading the vocabulary takes time."""
     return Encoder(vocabulary)
 
 
@@ -133,8 +146,16 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, text: str = "text", into: s
     Special tokens are not recognised: their names are ordinary text.  A null or empty text has no ids (empty
     binary).  A column already named ``into`` is replaced.
     """
-    encode = per_text(lambda data: shared_encoder(vocabulary).encode(data.decode("utf-8", "replace")), "binary")
-    return docs.withColumn(into, encode(F.col(text)))
+    @F.pandas_udf("binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = shared_encoder(vocabulary)
+        try:
+            for texts in batches:
+                yield pd.Series([encoder.encode((data or b"").decode("utf-8", "replace")) for data in texts], dtype=object)
+        finally:
+            encoder.forget_rare()  # the worker goes on to other stages
+
+    return docs.withColumn(into, encode(F.col(text).cast("binary")))
 
 
 def decode_texts(docs: DataFrame, vocabulary: bytes, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

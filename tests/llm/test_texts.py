@@ -27,6 +27,16 @@ def encoder(vocabulary):
     return Encoder(vocabulary)
 
 
+def test_encoder_forgets_rare_pieces_only(vocabulary, monkeypatch):
+    monkeypatch.setattr("parcelspark.llm.bpe.REMEMBERED", 4_000)
+    monkeypatch.setattr("parcelspark.llm.bpe.KEPT", 1_500)
+    small, text = Encoder(vocabulary), " ".join(f"piece{i} of a text" for i in range(300))
+    assert small.decode(small.encode(text)).decode() == text
+    assert small.size <= 4_200 and "piece" in small
+    small.forget_rare()
+    assert small.size <= 1_500 and "piece" in small
+
+
 def test_scanner_finds_what_regular_expressions_find():
     # Made-up credentials, joined at random.
     patterns = [
