@@ -2,18 +2,30 @@
 
 Both read the files with Spark's ``binaryFile`` source, so listing, hashing
 and decoding run in executor tasks (one file per task row), never on the
-driver.  Text decoding, line splitting and cell splitting are built-in
-functions; a file is not splittable, so parallelism comes from many files.
+driver.  A file is not splittable, so parallelism comes from many files.
+Records are split in Python, as a quoted field may hold separators and line
+breaks.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CATALOG_SCHEMA = ("source_path string, file_name string, size_bytes bigint, modified_at timestamp_ntz, "
                   "content_sha256 string, sheet_names array<string>, header_cells array<string>, n_columns bigint")
 
+#: Records that a task holds at once, besides the text of one file.
+RECORDS_A_BATCH = 10_000
+
 
 def _relative(path: Column, root: str) -> Column:
     """Path relative to ``root`` (binaryFile paths are absolute URIs)."""
@@ -59,32 +71,53 @@ def delimiter_of(first_line: Column) -> Column:
     return F.when(semis > commas, F.lit(";")).otherwise(F.lit(","))
 
 
+def _decoded(content: bytes, encoding: str | None) -> str:
+    """Text of a file; without a named encoding it is UTF-8 where valid (a byte-order mark dropped), else Latin-1."""
+    if encoding:
+        return content.decode(encoding, "replace")
+    try:
+        return content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return content.decode("latin-1")
+
+
+#: The first record: characters outside quotes up to a line break, and quoted parts, which may hold line breaks.
+_FIRST_RECORD = re.compile(r'(?:[^"\r\n]|"[^"]*")*')
+
+
+def sniff_separator(text: str) -> str:
+    """';' when the first record has more semicolons than commas outside quotes, else ','."""
+    unquoted = re.sub('"[^"]*"', "", _FIRST_RECORD.match(text.lstrip("\r\n")).group())
+    return ";" if unquoted.count(";") > unquoted.count(",") else ","
+
+
+def _records(batches: Iterator[pd.DataFrame], separator: str | None, encoding: str | None, skip: int) -> Iterator[pd.DataFrame]:
+    """Records of whole files, a bounded number at a time."""
+    csv.field_size_limit(sys.maxsize)
+    columns = ["path", "row_no", "separator", "cells"]
+    for files in batches:
+        for path, content in zip(files["path"], files["content"]):
+            text = _decoded(content, encoding)
+            found = separator or sniff_separator(text)
+            records = (cells for cells in csv.reader(io.StringIO(text, newline=""), delimiter=found) if cells)
+            numbered = enumerate(islice(records, skip, None), 1)
+            while rows := [(path, n, found, [cell or None for cell in cells]) for n, cells in islice(numbered, RECORDS_A_BATCH)]:
+                yield pd.DataFrame(rows, columns=columns)
+
+
 def read_delimited(spark: SparkSession, root: str, pattern: str = "*.csv", separator: str | None = None,
-                   latin1: bool = False, has_header: bool = True) -> DataFrame:
-    """Rows of delimited files as (source_path, row_no, cells array<string>).
+                   encoding: str | None = None, has_header: bool = True) -> DataFrame:
+    """Records of delimited files as (source_path, row_no, separator, cells array<string>).
 
-    ``separator`` None sniffs each file (';' or ','); ``latin1`` decodes
-    single-byte text.  Quoted fields with embedded separators or line breaks
-    are not supported by this splitter.  ``row_no`` counts data rows from 1.
+    ``separator`` None finds each file's own (';' or ',').  ``encoding`` None reads UTF-8, or Latin-1 where the bytes
+    aren't that.  Quoted fields keep separators, line breaks and white space, doubled quotes in them stand for one, and
+    empty fields are null.  Blank lines are no records.  ``row_no`` counts the records after the header from 1.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(root))
-    text = F.decode(F.col("content"), "ISO-8859-1") if latin1 else decode_text(F.col("content"))
-    lines = F.split(F.regexp_replace(text, "\r", ""), "\n")
-    sep = F.lit(separator) if separator is not None else delimiter_of(F.element_at(lines, 1))
-    exploded = files.select(
-        _relative(F.col("path"), root).alias("source_path"),
-        sep.alias("_sep"),
-        F.posexplode(lines).alias("pos", "line"),
-    )
-    first = 1 if has_header else 0
-    body = exploded.filter((F.col("pos") >= first) & (F.col("line") != ""))
-    quoted = F.concat(F.lit(r"\Q"), F.col("_sep"), F.lit(r"\E"))
-    return body.select(
-        "source_path",
-        (F.col("pos") - first + 1).cast("bigint").alias("row_no"),
-        F.split(F.col("line"), quoted).alias("cells"),
-    )
+             .option("pathGlobFilter", pattern).load(root)).select("path", "content")
+    records = files.mapInPandas(lambda batches: _records(batches, separator, encoding, int(has_header)),
+                                "path string, row_no bigint, separator string, cells array<string>")
+    return records.select(_relative(F.col("path"), root).alias("source_path"), "row_no", "separator", "cells")
 
 
 def cells_to_columns(rows: DataFrame, names: list[str]) -> DataFrame:
