@@ -91,9 +91,3 @@ US_MIXED_FORMATS = ["iso", "dmy_slash", "dmy_dot", "d_mon_y", "dmy_compact", "md
 
 PLAUSIBLE_FROM = "2018-01-01"
 PLAUSIBLE_TO = "2035-12-31"
-
-
-def outside_plausible(c) -> Column:
-    """True when a timestamp lies outside 2018-01-01..2035-12-31 (by date); null stays null."""
-    d = F.to_date(col_of(c))
-    return (d < F.lit(PLAUSIBLE_FROM).cast("date")) | (d > F.lit(PLAUSIBLE_TO).cast("date"))

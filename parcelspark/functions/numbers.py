@@ -24,12 +24,6 @@ def parse_european_decimal(c) -> Column:
     return parse_decimal(F.when(c.contains(","), F.translate(c, ",.", ".")).otherwise(c))
 
 
-def parse_integer(c) -> Column:
-    """Text → bigint when it is a whole number ('65', '65.0'); fractions and junk → null."""
-    c = col_of(c)
-    return F.when(c.rlike(_INTEGER), F.regexp_replace(c, r"\.0*$", "").cast("bigint"))
-
-
 def whole_or_null(c) -> Column:
     """A double holding a whole number → bigint; a fraction → null."""
     c = col_of(c)

@@ -55,20 +55,15 @@ def pad_digits(c, width: int) -> Column:
     ).otherwise(col_of(c))
 
 
-def clean_text_sql(name: str) -> str:
-    """:func:`clean_text` as a SQL expression over column ``name``."""
-    t = trim_sql(f"`{name}`")
-    return (f"CASE WHEN {t} IN ('', '<NA>') THEN CAST(NULL AS STRING) "
-            f"WHEN {t} LIKE '%.0' AND {t} RLIKE '^[0-9]+[.]0$' THEN substr({t}, 1, length({t}) - 2) "
-            f"ELSE {t} END AS `{name}`")
-
-
 def clean_all_text(df, exclude: tuple[str, ...] = ("source_path",)):
-    """Apply :func:`clean_text` to every string column of ``df`` (one SQL projection)."""
-    exprs = []
-    for field in df.schema.fields:
-        if field.dataType.typeName() == "string" and field.name not in exclude:
-            exprs.append(clean_text_sql(field.name))
-        else:
-            exprs.append(f"`{field.name}`")
-    return df.selectExpr(*exprs)
+    """Apply :func:`clean_text` to every string column of ``df``.
+
+    Values are trimmed in a projection of their own, so that each is trimmed once, however often the next one uses it.
+    """
+    texts = {f.name for f in df.schema.fields if f.dataType.typeName() == "string" and f.name not in exclude}
+    trimmed = df.selectExpr(*[f"{trim_sql(f'`{c}`')} AS `{c}`" if c in texts else f"`{c}`" for c in df.columns])
+    return trimmed.selectExpr(*[
+        f"CASE WHEN `{c}` IN ('', '<NA>') THEN CAST(NULL AS STRING) "
+        f"WHEN `{c}` LIKE '%.0' AND `{c}` RLIKE '^[0-9]+[.]0$' THEN substr(`{c}`, 1, length(`{c}`) - 2) "
+        f"ELSE `{c}` END AS `{c}`" if c in texts else f"`{c}`" for c in df.columns
+    ])

@@ -5,9 +5,12 @@ These produce plan tables.  Nothing here moves, renames or deletes a file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspark.functions.util import year_month
+from parcelspark.operators.ranks import number_rows
+
 # File-name rules, tried in this order (case-insensitive); first match wins.
 NAME_RULES = [
     ("royalmail", r"^\d{8}_\d+_Invoice_\d+\.csv$"),
@@ -91,12 +94,6 @@ def month_folder(period: Column) -> Column:
                     F.element_at(names, month_no))
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key under ``order`` (ranking window)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def file_stem(name: Column) -> Column:
     """File name without its last extension."""
     return F.regexp_extract(name, r"^(.*?)(\.[^.]*)?$", 1)
@@ -220,7 +217,8 @@ def plan_placement(incoming: DataFrame, catalog_files: DataFrame, used_names: Da
     )
     acted = joined.select("source_path", "file_name", "target_path", action.alias("action"))
     quarantined = acted.filter(F.col("action").isin("conflict", "unplaced"))
-    nth = F.row_number().over(Window.partitionBy("file_name").orderBy("source_path"))
+    quarantined = number_rows(quarantined, [F.asc("source_path")], "nth", within="file_name")
+    nth = F.col("nth")
     if used_names is not None:
         quarantined = quarantined.join(used_names.select("file_name", "used"), "file_name", "left")
         nth = nth + F.coalesce(F.col("used"), F.lit(0))
@@ -242,3 +240,56 @@ def dedupe_files(catalog_files: DataFrame) -> DataFrame:
         "source_path", "content_sha256",
         F.when(F.col("source_path") == F.col("kept_path"), F.lit("keep")).otherwise(F.lit("drop")).alias("action"),
         "kept_path")
+
+
+# ---------------------------------------------------------------- tidying
+
+def period_of_dates(lines: DataFrame, date: Column) -> DataFrame:
+    """(source_path, period, months): the month that all dates of a file's lines share, else null; nulls don't count."""
+    per = lines.select("source_path", year_month(date).alias("month")).groupBy("source_path").agg(
+        F.count_distinct("month").alias("months"), F.max("month").alias("last"))
+    return per.select("source_path", F.when(F.col("months") == 1, F.col("last")).alias("period"),
+                      F.col("months").cast("bigint").alias("months"))
+
+
+def misfiled(files: DataFrame) -> DataFrame:
+    """The archive's files below a year's folder that don't lie in one of its month folders, with the parts of their path.
+
+    Adds ``root`` (the carrier's folder), ``year`` and ``within`` (the folders below the year).  Month folders are named
+    like '03 - Marzo', in either case.
+    """
+    pattern = r"^archive/([^/]+)/([0-9]{4})/(?:(.*)/)?[^/]+$"
+    path = F.col("source_path")
+    parts = files.filter(path.rlike(pattern) & ~is_ignored_name(F.col("file_name"))).select("*", *[
+        F.regexp_extract(path, pattern, i).alias(name) for i, name in enumerate(("root", "year", "within"), 1)])
+    folders = [f"{number:02d} - {name}".lower() for number, name in enumerate(SPANISH_MONTHS, 1)]
+    return parts.filter(~F.lower("within").isin(folders))
+
+
+def plan_tidying(files: DataFrame, dated: DataFrame, catalog_files: DataFrame) -> DataFrame:
+    """Period, action and target of each file that :func:`misfiled` gives.
+
+    The period is the one that the file's month folder has under another name, else that of its name, else that of its
+    lines (``dated``: source_path, period), else the only one found for files beside it with the same stem: a workbook
+    goes where the text file of the same invoice goes.  A file moves only within its year, and never onto another one.
+    """
+    number = F.regexp_extract("within", r"^([0-9]{2}) - [^/]+$", 1).try_cast("int")
+    by_folder = F.when(_month_ok(number), F.format_string("%s-%02d", "year", number))
+    by_name = period_from_filename(files.filter(F.col("carrier").isNotNull())).select("source_path", F.col("period").alias("_named"))
+    known = files.join(by_name, "source_path", "left").join(
+        dated.select("source_path", F.col("period").alias("_dated")), "source_path", "left").select(
+        "source_path", "root", "year", "within", "file_name", file_stem(F.col("file_name")).alias("stem"),
+        F.coalesce(by_folder, "_named", "_dated").alias("own"))
+    beside = ["root", "year", "within", "stem"]
+    shared = known.groupBy(*beside).agg(F.when(F.min("own") == F.max("own"), F.max("own")).alias("shared"))
+    placed = known.join(shared, beside).withColumn("period", F.coalesce("own", "shared"))
+
+    action = F.when(F.col("period").isNull(), "no-period").when(F.substring("period", 1, 4) != F.col("year"), "year-mismatch")
+    target = F.concat(F.lit("archive/"), "root", F.lit("/"), month_folder(F.col("period")), F.lit("/"), "file_name")
+    aimed = placed.withColumn("stays", action).withColumn("target_path", F.when(F.col("stays").isNull(), target))
+    first = aimed.filter("target_path is not null").groupBy("target_path").agg(F.min("source_path").alias("first"))
+    taken = catalog_files.select(F.col("source_path").alias("target_path"), F.lit(True).alias("taken"))
+    judged = aimed.join(first, "target_path", "left").join(taken, "target_path", "left")
+    collides = F.col("taken").isNotNull() | (F.col("first") != F.col("source_path"))
+    return judged.select(
+        "source_path", "period", F.coalesce("stays", F.when(collides, "collision").otherwise("move")).alias("action"), "target_path")

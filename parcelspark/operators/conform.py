@@ -439,10 +439,6 @@ def rejections(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(n) for n, _ in CONFORMED], "reject_reason")
 
 
-def service_class_values() -> list[str]:
-    return list(SERVICE_CLASSES)
-
-
 def convert_currency_monthly(fact: DataFrame, rates: DataFrame) -> DataFrame:
     """Re-convert facts at the rate of their currency and posting month.
 

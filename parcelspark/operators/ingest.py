@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from parcelspark.functions.text import clean_all_text, clean_text, pad_digits, t
 from parcelspark.functions.util import year_month
 from parcelspark.functions.weights import pallet_flag, sum_package_weights, weight_band
 from parcelspark.operators import quality as Q
-from parcelspark.session import keep
+from parcelspark.operators.archive import carrier_by_name
+from parcelspark.session import keep, materialize
 
 
 class Ingested(NamedTuple):
@@ -31,15 +33,35 @@ class Ingested(NamedTuple):
 FAILURE_SCHEMA = "source_path string, carrier string, problems array<string>"
 
 
+#: What a task reads of a large table.
+SPLIT_BYTES = 128 << 20
+
+
 def distinct_positions(df: DataFrame) -> DataFrame:
     """Rows repeated at one (source_path, row_no) are full copies: keep one.
 
-    Because the repeats are whole-row copies, ``distinct`` removes exactly
-    them.  It groups on the row itself, so Spark uses a buffer-free hash
-    aggregate that also drops copies map-side before the shuffle (keeping a
-    first value per column would force a sort-based aggregate instead).
+    Rows read from a stored table (directly, or restricted to some of its files) have a place in its files.  A first
+    pass over positions and places finds the few positions that repeat, and the scan then leaves out their later
+    copies: whole rows are not shuffled, and columns that nobody reads are not read here either.  Rows without a place
+    are compared as a whole.
     """
-    return df.distinct()
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        return df.distinct()
+    # Two hashes of 64 bits each stand for the position, in either order.
+    keyed = {"_a": F.xxhash64("source_path", "row_no"), "_b": F.xxhash64("row_no", "source_path"),
+             "_place": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
+    places = df.select(*[value.alias(name) for name, value in keyed.items()])
+    repeated = materialize(places.groupBy("_a", "_b").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_place").alias("_first")).filter("n > 1").drop("n"))
+    marked = df.select(*df.columns, *[value.alias(name) for name, value in keyed.items()])
+    first = F.col("_first").isNull() | (F.col("_first") == F.col("_place"))
+    kept = marked.join(repeated, ["_a", "_b"], "left").filter(first).select(*df.columns)
+    # A small table is read by one task for each of its few row groups.  Typing costs more than dealing its rows out.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return kept.repartition(cores, "row_no") if size < cores * SPLIT_BYTES else kept
 
 
 def _extra_problems(per_file: DataFrame, checks: list[tuple[str, str, Column]]) -> DataFrame:
@@ -60,32 +82,22 @@ def finish(carrier: str, typed: DataFrame, violations: DataFrame) -> Ingested:
 
 # ---------------------------------------------------------------- header checks
 
-def expected_headers(files: DataFrame) -> DataFrame:
-    """Per carrier, the header most of its files share (ties: the smallest list).
-
-    ``files`` has carrier and a trimmed ``header`` array; the result has one
-    row per carrier, so joining it back is a small equi-join on carrier.
-    """
-    counts = files.filter(F.col("header").isNotNull()).groupBy("carrier", "header").count()
-    best = F.min_by("header", F.struct(-F.col("count"), F.col("header")))
-    return counts.groupBy("carrier").agg(best.alias("expected"))
-
-
 def header_problems(files: DataFrame, paths: DataFrame, carrier: str, sheet: str | None) -> DataFrame:
     """Header and sheet problems of the files listed in ``paths`` (source_path).
 
-    The expected header is the one most of these files share (ties: the
-    smallest list); any difference (missing, added or reordered names) fails.
+    The expected header is the one that most of the carrier's files share (ties: the smallest list), whether or not
+    they are among ``paths``.  Each name missing or added is a problem, and so is another order.
     """
-    mine = files.join(paths, "source_path", "left_semi").select(
-        "source_path", "sheet_names", F.lit(carrier).alias("carrier"),
-        F.transform("header_cells", trim_space).alias("header"),
-    )
-    checked = mine.join(expected_headers(mine), "carrier", "left")
-    checks = [("schema_drift", "header", F.col("header").isNull() | (F.col("header") != F.col("expected")))]
-    if sheet is not None:
-        checks.append(("sheet", sheet, ~F.coalesce(F.array_contains("sheet_names", sheet), F.lit(False))))
-    return _extra_problems(checked, checks)
+    headed = files.select("source_path", "sheet_names", "file_name", F.transform("header_cells", trim_space).alias("header"))
+    named = headed.filter(carrier_by_name(F.col("file_name")) == carrier).withColumn("carrier", F.lit(carrier))
+    mine = headed.join(paths, "source_path", "left_semi").withColumn("carrier", F.lit(carrier))
+    checked = mine.join(Q.expected_headers(named), "carrier", "left")
+    names = F.explode(Q.drifted_names(F.col("expected"), F.col("header"))).alias("column_name")
+    problems = checked.select("source_path", F.lit("schema_drift").alias("check"), names)
+    if sheet is None:
+        return problems
+    absent = ~F.coalesce(F.array_contains("sheet_names", sheet), F.lit(False))
+    return problems.unionByName(_extra_problems(checked, [("sheet", sheet, absent)]))
 
 
 # ---------------------------------------------------------------- SEUR
@@ -416,3 +428,25 @@ def ingest_royalmail(records: DataFrame) -> Ingested:
         _extra_problems(counts, [("invoice_records", "document_number", F.col("invoice_records") != 1)])
     )
     return finish("royalmail", typed, violations)
+
+
+# ---------------------------------------------------------------- any carrier
+
+def ingest(carrier: str, lines: DataFrame, files: DataFrame) -> Ingested:
+    """The ingest of the carrier's feed; ``files`` is the catalog, which two of them check."""
+    with_catalog = {"seur": ingest_seur, "ups": ingest_ups}
+    if carrier in with_catalog:
+        return with_catalog[carrier](lines, files)
+    return {"correos": ingest_correos, "wwex": ingest_wwex, "spring": ingest_spring, "royalmail": ingest_royalmail}[carrier](lines)
+
+
+def typed(carrier: str, lines: DataFrame) -> DataFrame:
+    """Typed rows of a carrier's feed without any checks."""
+    return {
+        "seur": lambda: clean_all_text(distinct_positions(lines)),
+        "ups": lambda: type_ups(lines),
+        "correos": lambda: type_correos(lines),
+        "wwex": lambda: type_wwex(lines),
+        "spring": lambda: type_spring(lines),
+        "royalmail": lambda: type_royalmail(lines)[0],
+    }[carrier]()

@@ -151,22 +151,35 @@ def failures_from(violations: DataFrame, carrier: str) -> DataFrame:
     )
 
 
+def expected_headers(files: DataFrame) -> DataFrame:
+    """Per carrier, the header most of its files share (ties: the smallest list).
+
+    ``files`` has carrier and a trimmed ``header`` array; the result has one row per carrier, so joining it back is a
+    small equi-join on carrier.
+    """
+    counts = files.filter(F.col("header").isNotNull()).groupBy("carrier", "header").count()
+    best = F.min_by("header", F.struct(-F.col("count"), F.col("header")))
+    return counts.groupBy("carrier").agg(best.alias("expected"))
+
+
+def drifted_names(expected: Column, header: Column) -> Column:
+    """What tells a header from the expected one: names missing or added, or only ``order``; ``header`` if unreadable."""
+    names = F.array_union(F.array_except(expected, header), F.array_except(header, expected))
+    return F.when(header.isNull(), F.array(F.lit("header"))).when(
+        expected.isNull() | (header == expected), F.array().cast("array<string>")).when(
+        F.size(names) == 0, F.array(F.lit("order"))).otherwise(names)
+
+
 def schema_drift(classified_files: DataFrame) -> DataFrame:
     """Per file with a carrier and a header: missing and added names, or a pure reordering.
 
-    The expected header of a carrier is the one most of its files share
-    (ties: the smallest list).  Names are compared after trimming.  Clean
-    files are absent from the result.
+    Names are compared with :func:`expected_headers` after trimming.  Clean files are absent from the result.
     """
     files = classified_files.filter(F.col("carrier").isNotNull() & F.col("header_cells").isNotNull()).select(
         "source_path", "carrier",
         F.transform("header_cells", trim_space).alias("header"),
     )
-    counts = files.groupBy("carrier", "header").count()
-    expected = counts.groupBy("carrier").agg(
-        F.min_by("header", F.struct(-F.col("count"), F.col("header"))).alias("expected")
-    )
-    joined = files.join(expected, "carrier")
+    joined = files.join(expected_headers(files), "carrier")
     missing = F.array_except("expected", "header")
     added = F.array_except("header", "expected")
     out = joined.select(
@@ -174,3 +187,10 @@ def schema_drift(classified_files: DataFrame) -> DataFrame:
         ((F.size(missing) == 0) & (F.size(added) == 0) & (F.col("header") != F.col("expected"))).alias("reordered"),
     )
     return out.filter((F.size("missing") > 0) | (F.size("added") > 0) | F.col("reordered"))
+
+
+def drift_problems(classified_files: DataFrame) -> DataFrame:
+    """(source_path, carrier, problems) of the files that :func:`schema_drift` lists."""
+    names = F.when(F.col("reordered"), F.array(F.lit("order"))).otherwise(F.array_union("missing", "added"))
+    problems = F.transform(names, lambda name: F.concat(F.lit("schema_drift: "), name))
+    return schema_drift(classified_files).select("source_path", "carrier", problems.alias("problems"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.functions.text import clean_text
+from parcelspark.functions import dates as D
+from parcelspark.functions.text import clean_text, trim_space
 from parcelspark.functions.util import year_month
 from parcelspark.operators import archive as A
 from parcelspark.operators import ingest as I
 from parcelspark.operators import ledger as L
+from parcelspark.plans import sinks as S
 from parcelspark.plans.feeds import classified_catalog, clean_identifier_sql, invoice_headers_frame
-from parcelspark.session import new_run_dir
-from parcelspark.sources.tables import LINE_TABLES, read_table
+from parcelspark.session import keep, new_run_dir
+from parcelspark.sources.tables import LINE_TABLES, of_files, read_table
 
 GUARDED_BY_INVOICE = ["seur", "ups", "spring", "royalmail"]
 
@@ -47,23 +51,21 @@ def period_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.period_from_filename(c)
 
 
-def period_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month of each parcel-carrier invoice file when all its invoice dates agree."""
+def period_from_content(spark: SparkSession, data_dir: str, paths: DataFrame | None = None) -> DataFrame:
+    """Month of each parcel-carrier invoice file (or of those in ``paths``) when all its invoice dates agree."""
     lines = read_table(spark, data_dir, "seur_lines", ["source_path", "fecha_factura"])
-    per = lines.groupBy("source_path").agg(
-        F.count_distinct(year_month("fecha_factura")).alias("months"),
-        F.max(year_month("fecha_factura")).alias("_p"))
-    return per.select("source_path", F.when(F.col("months") == 1, F.col("_p")).alias("period"),
-                      F.col("months").cast("bigint").alias("months"))
+    return A.period_of_dates(lines if paths is None else of_files(lines, paths), F.col("fecha_factura"))
 
 
-def incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbox files (ignored names left out) with carrier and period."""
-    c = classified_catalog(spark, data_dir)
-    inbox = c.filter(F.col("source_path").startswith("inbox/") & ~A.is_ignored_name(F.col("file_name")))
+def incoming_files(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Inbox files (of the catalog, or of its rows ``files``) with carrier and period; unfinished ones are left out."""
+    files = _files(spark, data_dir) if files is None else files
+    inbox = files.filter(F.col("source_path").startswith("inbox/") & ~A.is_unfinished_name(F.col("file_name")))
+    inbox = keep(inbox.join(A.classify_files(inbox), "source_path"))
     by_name = A.period_from_filename(inbox.filter(F.col("carrier").isNotNull())).select(
         "source_path", F.col("period").alias("_name_period"))
-    by_content = period_from_content(spark, data_dir).select("source_path", F.col("period").alias("_content_period"))
+    by_content = period_from_content(spark, data_dir, inbox.filter(F.col("carrier") == "seur")).select(
+        "source_path", F.col("period").alias("_content_period"))
     j = inbox.join(by_name, "source_path", "left").join(by_content, "source_path", "left")
     period = F.when(F.col("carrier") == "seur", F.col("_content_period")).otherwise(F.col("_name_period"))
     return j.select("source_path", "file_name", "content_sha256", "carrier", period.alias("period"))
@@ -74,6 +76,28 @@ def plan_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.plan_placement(incoming_files(spark, data_dir), _files(spark, data_dir))
 
 
+#: Feeds whose files tell their month by the invoice dates of their lines, and how these dates are written.
+DATED_FEEDS = {
+    "seur": ("seur_lines", ["fecha_factura"]),
+    "seitrans": ("seitrans_lines", ["documento_data"]),
+    "dachser": ("dachser_lines", ["fecha_fact", "fecha_factura"]),
+}
+DAY_FIRST = ["iso", "dmy_slash", "dmy_dot"]
+
+
+def tidy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each misfiled file of the archive belongs: its month folder, and whether it can move there."""
+    files = classified_catalog(spark, data_dir)
+    misfiled = keep(A.misfiled(files))
+    dated = []
+    for carrier, (table, columns) in DATED_FEEDS.items():
+        lines = of_files(read_table(spark, data_dir, table, ["source_path", *columns]), misfiled.filter(F.col("carrier") == carrier))
+        text = dict(lines.dtypes)[columns[0]] == "string"
+        dates = [D.parse_date(trim_space(c), DAY_FIRST) if text else F.col(c) for c in columns]
+        dated.append(A.period_of_dates(lines, F.coalesce(*dates)).select("source_path", "period"))
+    return A.plan_tidying(misfiled, reduce(DataFrame.unionByName, dated), A.catalog(files))
+
+
 def dedupe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which copy of byte-identical files to keep."""
     return A.dedupe_files(A.catalog(_files(spark, data_dir)))
@@ -151,22 +175,37 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_occurrence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """First line of each shipment within its file and across history."""
-    return L.first_occurrence(I.distinct_positions(read_table(
-        spark, data_dir, "seur_lines", ["source_path", "row_no", "numero_expedicion", "fecha_factura"])))
+    return L.first_occurrence(I.distinct_positions(read_table(spark, data_dir, "seur_lines")))
 
 
 def slice_history(spark: SparkSession, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
     """History lines per invoice key: found or missing, and size rank."""
-    lines = I.distinct_positions(read_table(spark, data_dir, "seur_lines",
-                                            ["source_path", "row_no", "fecha_factura", "numero_factura"]))
-    return L.slice_history(lines, keys)
-
-
-def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freshly typed parcel lines against the stored history, by position."""
-    parsed = I.ingest_seur(read_table(spark, data_dir, "seur_lines"), _files(spark, data_dir)).lines.drop("period")
-    history = I.distinct_positions(read_table(spark, data_dir, "seur_lines"))
-    return L.reconcile(parsed, history, ["source_path", "row_no"])
+    return L.slice_history(I.distinct_positions(read_table(spark, data_dir, "seur_lines")), keys)
+
+
+#: Feeds whose stored history is compared with their lines.
+RECONCILED = ["seur", "correos"]
+
+
+def reconcile_tables(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Freshly typed lines against the stored history of two feeds: missing positions and differing cells.
+
+    Without a ``store``, a history of the files that the ledger records is written first, so the result shows what has
+    not been loaded yet.
+    """
+    recorded = None
+    if store is None:
+        store = new_run_dir(spark, "history")
+        recorded = keep(_ledger(spark, data_dir).select("source_path").distinct())
+    found = []
+    for carrier in RECONCILED:
+        fresh = S.with_period(S.typed_lines(spark, data_dir, carrier, checked=False).lines, carrier)
+        path = f"{store}/history/{carrier}"
+        if recorded is not None:
+            S.write_months(of_files(fresh, recorded).withColumn("load", F.lit(None).cast("string")), path, "overwrite")
+        history = S.finished_rows(spark, store, spark.read.parquet(path))
+        found.append(L.reconcile(fresh, history, ["source_path", "row_no"]).select(F.lit(carrier).alias("carrier"), "*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 # Reference SQL (DuckDB, over the stored tables as views).

@@ -18,13 +18,8 @@ AUDIT_LINE_COLUMNS = ["referencia", *AU.LINE_FIELDS]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit's columns of the invoice lines, repeated positions removed.
-
-    Repeats are whole-row copies and the projection keeps source_path and
-    row_no, so removing copies after projecting is exact, and the scan and the
-    de-duplicating shuffle carry only these columns.
-    """
-    return distinct_positions(read_table(spark, data_dir, "seur_lines", AUDIT_LINE_COLUMNS))
+    """The invoice lines without repeated positions; only the columns that an audit step uses are read."""
+    return distinct_positions(read_table(spark, data_dir, "seur_lines"))
 
 
 def audited(spark: SparkSession, data_dir: str) -> DataFrame:

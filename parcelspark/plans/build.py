@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parcelspark.operators import conform as C
 from parcelspark.operators import ingest as I
 from parcelspark.session import keep
-from parcelspark.sources.tables import forget_scans, read_ordered, read_table, session_key
+from parcelspark.sources.tables import LINE_TABLES, forget_schemas, read_ordered, read_table, session_key
 
 FEEDS_WITH_LINES = ["seur", "ups", "correos", "wwex", "spring", "royalmail"]
 
@@ -46,7 +46,7 @@ def _stage(spark: SparkSession, data_dir: str, name: str, make):
 
 def forget(spark: SparkSession, data_dir: str | None = None) -> None:
     """Release the kept stages of a data folder (all folders when None)."""
-    forget_scans(spark, data_dir)
+    forget_schemas(spark, data_dir)
     for key in [k for k in _STAGES if k[0] == session_key(spark) and (data_dir is None or k[1] == data_dir.rstrip("/"))]:
         value = _STAGES.pop(key)
         frames = value if isinstance(value, tuple) else (value,)
@@ -69,20 +69,7 @@ def ingest_all(spark: SparkSession, data_dir: str, carriers: list[str]) -> list[
 
 
 def _ingest(spark: SparkSession, data_dir: str, carrier: str) -> I.Ingested:
-    files = read_table(spark, data_dir, "invoice_files")
-    if carrier == "seur":
-        return I.ingest_seur(read_table(spark, data_dir, "seur_lines"), files)
-    if carrier == "ups":
-        return I.ingest_ups(read_table(spark, data_dir, "ups_charges"), files)
-    if carrier == "correos":
-        return I.ingest_correos(read_table(spark, data_dir, "correos_shipments"))
-    if carrier == "wwex":
-        return I.ingest_wwex(read_table(spark, data_dir, "wwex_shipments"))
-    if carrier == "spring":
-        return I.ingest_spring(read_table(spark, data_dir, "spring_lines"))
-    if carrier == "royalmail":
-        return I.ingest_royalmail(read_table(spark, data_dir, "royalmail_records"))
-    raise ValueError(f"no line table for carrier {carrier!r}")
+    return I.ingest(carrier, read_table(spark, data_dir, LINE_TABLES[carrier]), read_table(spark, data_dir, "invoice_files"))
 
 
 def normalized(spark: SparkSession, data_dir: str, carrier: str) -> DataFrame:
@@ -131,8 +118,3 @@ def refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_order() -> list:
     """Published facts are sorted by posting date, carrier and shipment id, nulls last."""
     return [F.col(c).asc_nulls_last() for c in ("posting_date", "carrier", "shipment_id")]
-
-
-def persist_routed(routed: DataFrame) -> DataFrame:
-    """Routed rows for the three writes (already persisted by :func:`conformed`)."""
-    return routed

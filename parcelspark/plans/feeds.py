@@ -18,7 +18,8 @@ from parcelspark.operators import conform as C
 from parcelspark.operators import ingest as I
 from parcelspark.operators import quality as Q
 from parcelspark.plans import build as B
-from parcelspark.sources.tables import LINE_TABLES, read_ordered, read_table
+from parcelspark.session import new_run_dir
+from parcelspark.sources.tables import LINE_TABLES, of_files, read_ordered, read_table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -27,34 +28,53 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- typed lines per carrier
 
+def publish_checks(spark: SparkSession, data_dir: str, carrier: str) -> str:
+    """Write what an ingest says about whole files; returns the folder.
+
+    ``failures`` has a row for each failing file with all its problems.  For the two carriers whose lines give a file's
+    invoice number, ``headers`` has a row for each passing file.
+    """
+    run = new_run_dir(spark, f"checks-{carrier}")
+    found = B.ingested(spark, data_dir, carrier)
+    found.failures.write.mode("errorifexists").parquet(f"{run}/failures")
+    if carrier in ("seur", "ups"):
+        _with_hashes(spark, data_dir, _HEADERS[carrier](found.lines)).write.mode("errorifexists").parquet(f"{run}/headers")
+    return run
+
+
+def _checked_lines(spark: SparkSession, data_dir: str, carrier: str) -> DataFrame:
+    publish_checks(spark, data_dir, carrier)
+    return B.ingested(spark, data_dir, carrier).lines
+
+
 def ingest_seur(spark: SparkSession, data_dir: str) -> DataFrame:
     """SEUR lines of files passing header and plausibility checks."""
-    return B.ingested(spark, data_dir, "seur").lines
+    return _checked_lines(spark, data_dir, "seur")
 
 
 def ingest_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed UPS charges of passing files, dates read in each file's own order."""
-    return B.ingested(spark, data_dir, "ups").lines
+    return _checked_lines(spark, data_dir, "ups")
 
 
 def ingest_correos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed postal shipments with invoice band, country, weight band."""
-    return B.ingested(spark, data_dir, "correos").lines
+    return _checked_lines(spark, data_dir, "correos")
 
 
 def ingest_wwex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight shipments of both layouts in the stored form."""
-    return B.ingested(spark, data_dir, "wwex").lines
+    return _checked_lines(spark, data_dir, "wwex")
 
 
 def ingest_spring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed consignment lines with strict dd/mm/yy dates."""
-    return B.ingested(spark, data_dir, "spring").lines
+    return _checked_lines(spark, data_dir, "spring")
 
 
 def ingest_royalmail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Docket rows with their statement's invoice fields."""
-    return B.ingested(spark, data_dir, "royalmail").lines
+    return _checked_lines(spark, data_dir, "royalmail")
 
 
 # ---------------------------------------------------------------- invoice headers
@@ -62,24 +82,22 @@ def ingest_royalmail(spark: SparkSession, data_dir: str) -> DataFrame:
 SEUR_INVOICE_NAME = r"^[0-9]{10}[A-Z]{1,3}[0-9]{7}$"
 
 
-def invoice_headers_frame(spark: SparkSession, data_dir: str, carriers: list[str] | None = None) -> DataFrame:
-    """One header per file of the six line tables (checked or not), or of ``carriers`` only."""
-    wanted = set(carriers or LINE_TABLES)
+def invoice_headers_frame(spark: SparkSession, data_dir: str, carriers: list[str] | None = None,
+                          paths: DataFrame | None = None) -> DataFrame:
+    """One header per file of the six line tables (checked or not), or only of ``carriers`` and of the files in ``paths``."""
+
+    def header(carrier: str) -> DataFrame:
+        lines = read_table(spark, data_dir, LINE_TABLES[carrier])
+        lines = lines if paths is None else of_files(lines, paths)
+        if carrier == "royalmail":  # the typed rows are dockets, without the invoice records that are counted
+            return _royalmail_headers(clean_all_text(I.distinct_positions(lines)))
+        return _HEADERS[carrier](I.typed(carrier, lines))
+
+    return _with_hashes(spark, data_dir, _union([header(c) for c in carriers or LINE_TABLES]))
+
+
+def _with_hashes(spark: SparkSession, data_dir: str, headers: DataFrame) -> DataFrame:
     catalog = read_table(spark, data_dir, "invoice_files", ["source_path", "content_sha256"])
-    parts = []
-    if "seur" in wanted:
-        parts.append(_seur_headers(spark, data_dir))
-    if "ups" in wanted:
-        parts.append(_single_number_headers(I.type_ups(read_table(spark, data_dir, "ups_charges")), "ups"))
-    if "correos" in wanted:
-        parts.append(_correos_headers(spark, data_dir))
-    if "spring" in wanted:
-        parts.append(_single_number_headers(I.type_spring(read_table(spark, data_dir, "spring_lines")), "spring"))
-    if "wwex" in wanted:
-        parts.append(_wwex_headers(spark, data_dir))
-    if "royalmail" in wanted:
-        parts.append(_royalmail_headers(spark, data_dir))
-    headers = _union(parts)
     return headers.join(catalog, "source_path", "left").select(
         "source_path", "carrier", "invoice_number", "invoice_date", "rows",
         F.lower("content_sha256").alias("file_hash"), "error",
@@ -90,9 +108,7 @@ def _first_value(c: str):
     return F.min_by(c, F.when(F.col(c).isNotNull(), F.col("row_no")))
 
 
-def _seur_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    seur = clean_all_text(I.distinct_positions(read_table(spark, data_dir, "seur_lines",
-                                                          ["source_path", "row_no", "fecha_factura"])))
+def _seur_headers(seur: DataFrame) -> DataFrame:
     stem = F.upper(F.regexp_extract(F.col("source_path"), r"([^/]+?)(\.[^./]*)?$", 1))
     return seur.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("rows"), _first_value("fecha_factura").alias("invoice_date"),
@@ -111,8 +127,7 @@ def _single_number_headers(typed: DataFrame, carrier: str) -> DataFrame:
     ).select("source_path", F.lit(carrier).alias("carrier"), "invoice_number", "invoice_date", "rows", "error")
 
 
-def _correos_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    correos = I.type_correos(read_table(spark, data_dir, "correos_shipments"))
+def _correos_headers(correos: DataFrame) -> DataFrame:
     return correos.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("rows"), _first_value("invoice_date").alias("invoice_date"),
         _first_value("invoice_number").alias("invoice_number"),
@@ -120,8 +135,7 @@ def _correos_headers(spark: SparkSession, data_dir: str) -> DataFrame:
              F.lit(None).cast("string").alias("error"))
 
 
-def _wwex_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    wwex = I.type_wwex(read_table(spark, data_dir, "wwex_shipments"))
+def _wwex_headers(wwex: DataFrame) -> DataFrame:
     return wwex.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("rows"), F.max("ship_date").alias("invoice_date"),
     ).select("source_path", F.lit("wwex").alias("carrier"),
@@ -129,8 +143,7 @@ def _wwex_headers(spark: SparkSession, data_dir: str) -> DataFrame:
              "invoice_date", "rows", F.lit(None).cast("string").alias("error"))
 
 
-def _royalmail_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    rm = clean_all_text(I.distinct_positions(read_table(spark, data_dir, "royalmail_records")))
+def _royalmail_headers(rm: DataFrame) -> DataFrame:
     is_invoice = F.col("document_number").isNotNull()
     return rm.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -145,6 +158,15 @@ def _royalmail_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_HEADERS = {
+    "seur": _seur_headers,
+    "ups": lambda typed: _single_number_headers(typed, "ups"),
+    "correos": _correos_headers,
+    "wwex": _wwex_headers,
+    "spring": lambda typed: _single_number_headers(typed, "spring"),
+}
+
+
 def invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, date, row count and content hash of every invoice file."""
     return invoice_headers_frame(spark, data_dir)
@@ -275,14 +297,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_for_checks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Typed rows of each feed as the checks see them (no file filtering)."""
-    return {
-        "seur": clean_all_text(I.distinct_positions(read_table(spark, data_dir, "seur_lines"))),
-        "ups": I.type_ups(read_table(spark, data_dir, "ups_charges")),
-        "correos": I.type_correos(read_table(spark, data_dir, "correos_shipments")),
-        "wwex": I.type_wwex(read_table(spark, data_dir, "wwex_shipments")),
-        "spring": I.type_spring(read_table(spark, data_dir, "spring_lines")),
-        "royalmail": I.type_royalmail(read_table(spark, data_dir, "royalmail_records"))[0],
-    }
+    return {carrier: I.typed(carrier, read_table(spark, data_dir, table)) for carrier, table in LINE_TABLES.items()}
 
 
 def _per_rule(spark: SparkSession, data_dir: str, pick) -> DataFrame:
@@ -323,8 +338,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail per file of the six feeds, with every problem found."""
     failures = _union([B.ingested(spark, data_dir, c).failures for c in LINE_TABLES])
-    drift = Q.schema_drift(classified_catalog(spark, data_dir)).select(
-        "source_path", F.array(F.lit("schema_drift: header")).alias("problems"))
+    drift = Q.drift_problems(classified_catalog(spark, data_dir)).select("source_path", "problems")
     files = _union([
         read_table(spark, data_dir, table, ["source_path"]).distinct().select("source_path", F.lit(c).alias("carrier"))
         for c, table in LINE_TABLES.items()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators import archive as A
 from parcelspark.operators.review import LINE_AMOUNT
-from parcelspark.plans.sinks import PARTITION_DATE, backfill_partitions, typed_lines
-from parcelspark.session import new_run_dir
+from parcelspark.plans.sinks import PARTITION_DATE, backfill_partitions, finished_rows, typed_lines
+from parcelspark.session import keep, new_run_dir
 from parcelspark.sources.tables import LINE_TABLES, read_table
 
 log = logging.getLogger(__name__)
@@ -53,11 +53,11 @@ def scan_history(spark: SparkSession, data_dir: str, carrier: str | None = None,
         if files is None:
             backfill_partitions(spark, data_dir, [name], store)
             files = _stored_files(spark, path)
-        schema = f"source_path string, row_no bigint, {date} timestamp_ntz, {amount} double, period string"
+        schema = f"source_path string, row_no bigint, {date} timestamp_ntz, {amount} double, load string, period string"
         broken = unreadable_periods(spark, path, files, schema)
         if broken:
             log.warning("left out unreadable history of %s: %s", name, ", ".join(broken))
-        lines = spark.read.schema(schema).parquet(path).filter(~F.col("period").isin(broken))
+        lines = finished_rows(spark, store, spark.read.schema(schema).parquet(path).filter(~F.col("period").isin(broken)))
         parts.append(lines.select(F.lit(name).alias("carrier"), "period", "source_path", "row_no",
                                   F.col(date).alias("line_date"), F.col(amount).alias("amount")))
     return reduce(DataFrame.unionByName, parts)
@@ -83,7 +83,7 @@ def write_period(spark: SparkSession, data_dir: str, carrier: str | None = None,
     catalog = read_table(spark, data_dir, "invoice_files")
     outcomes = []
     for name in [carrier] if carrier else list(LINE_TABLES):
-        selected = A.select_period_files(catalog, name, period)
+        selected = keep(A.select_period_files(catalog, name, period))
         files, newest = selected.agg(F.count(F.lit(1)), F.max("period")).first()
         month = period or newest
         path = f"{target}/{name}/{month}"

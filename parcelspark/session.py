@@ -8,16 +8,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings a job relies on; all are runtime SQL settings, so they can be applied
-# to a session someone else created without restarting it.
-RUNTIME_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.filterPushdown": "true",
-}
-
-
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "parcelspark") -> SparkSession:
     """A local session for command-line runs and tests (no web UI)."""
     return (
@@ -32,11 +22,6 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def apply_runtime_settings(spark: SparkSession) -> None:
-    for key, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LINE_TABLES = {
     "seur": "seur_lines",
@@ -28,7 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_SCANS: dict[tuple[str, str], DataFrame] = {}
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
 
 
 def session_key(spark: SparkSession) -> str:
@@ -36,20 +37,19 @@ def session_key(spark: SparkSession) -> str:
     return f"{spark.sparkContext.applicationId}/{id(spark)}"
 
 
-def forget_scans(spark: SparkSession, data_dir: str | None = None) -> None:
-    """List the files of a folder's tables (of all folders when None) again at the next read."""
+def forget_schemas(spark: SparkSession, data_dir: str | None = None) -> None:
+    """Read the schema of a folder's tables (of all folders when None) again at the next read."""
     folder = None if data_dir is None else data_dir.rstrip("/") + "/"
-    for key in [k for k in _SCANS if k[0] == session_key(spark) and (folder is None or k[1].startswith(folder))]:
-        del _SCANS[key]
+    for key in [k for k in _SCHEMAS if k[0] == session_key(spark) and (folder is None or k[1].startswith(folder))]:
+        del _SCHEMAS[key]
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """One DataFrame per (session, path): the footer is read once, and plans
-    that read a table twice share one scan node, which Spark can reuse."""
+    """The files that the table has now.  Only its schema is remembered, so files that arrive during a session count."""
     key = (session_key(spark), path)
-    if key not in _SCANS:
-        _SCANS[key] = spark.read.parquet(path)
-    return _SCANS[key]
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -73,5 +73,10 @@ def read_ordered(spark: SparkSession, data_dir: str, name: str, columns: list[st
     return df.select(*cols, order.alias("table_order"))
 
 
-def read_lines(spark: SparkSession, data_dir: str, carrier: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, data_dir, LINE_TABLES[carrier], columns)
+def of_files(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """The rows whose ``source_path`` is in ``paths``.
+
+    ``paths`` is best a written table: then Spark knows its size, and sends it to the scan instead of shuffling rows.
+    """
+    wanted = paths.select(F.col("source_path").alias("_wanted")).distinct()
+    return rows.join(wanted, F.col("source_path") == F.col("_wanted"), "left_semi")
