@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.texts import broadcast_if_small, per_text
+from parcelspark.llm.texts import join_few, per_text
 from parcelspark.session import materialize
 
 #: A line is boilerplate if so many different texts of a host have it, however large the host is.
@@ -84,28 +84,31 @@ def assess_quality(
 
     ``base_failed``: too few words or too many repeated ones.  ``kept``: neither that nor depleted by the removal
     of boilerplate lines.  A null text counts as empty and fails; its ``clean`` text is null.  Columns that already
-    have these names are replaced.
+    have these names are replaced; others may have any name.  Only texts with boilerplate lines are shuffled.
     """
-    common = broadcast_if_small(materialize(boilerplate_lines(docs, text, host)))
+    common = materialize(boilerplate_lines(docs, text, host))
     # The boilerplate lines of each text that has any; copies of a text share them.
-    common = _lines(docs, text, host).join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_set("line").alias("_common"))
-    common = broadcast_if_small(materialize(common.withColumnsRenamed({"host": "_host", "text_key": "_text_key"})))
-    joined = docs.join(common, (_host(host) == F.col("_host")) & (F.xxhash64(text) == F.col("_text_key")), "left")
-    lines, keys = F.split(F.col(text), "\n"), _line_keys(F.col(text))
-    left = F.filter(F.arrays_zip(lines.alias("line"), keys.alias("key")),
-                    lambda x: x.key.isNull() | ~F.array_contains(F.col("_common"), x.key))
+    common = _lines(docs, text, host).join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.collect_set("line").alias("common"))
+    common = materialize(common.select(F.col("text_key").alias("key"), F.xxhash64("host").alias("key_2"), "common"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("key"), F.xxhash64(_host(host)).alias("key_2"))
+    joined = join_few(rows, common)
+
+    whole = F.col("row")[text]
+    left = F.filter(F.arrays_zip(F.split(whole, "\n").alias("line"), _line_keys(whole).alias("key")),
+                    lambda x: x.key.isNull() | ~F.array_contains(F.col("common"), x.key))
     left = F.array_join(F.transform(left, lambda x: x.line), "\n")
-    joined = joined.withColumn(clean, F.when(F.col("_common").isNull(), F.col(text)).otherwise(left))
-    joined = joined.withColumn("_measures", per_text(measure, MEASURES)(F.col(text)))
-    m = F.col("_measures")
+    joined = joined.select("row", F.when(F.col("common").isNull(), whole).otherwise(left).alias("clean"), per_text(measure, MEASURES)(whole).alias("m"))
+    m = F.col("m")
     failed = (m.n_words < LEAST_WORDS) | (100 * m.n_repeat_words > MOST_REPEATED * m.n_words)
-    depleted = F.coalesce(F.length(clean) < LEFT_SHARE * F.length(text), F.lit(False))
+    depleted = F.coalesce(F.length("clean") < LEFT_SHARE * F.length(whole), F.lit(False))
     names = [x.split(":")[0] for x in MEASURES.split(",")]
     quality = F.struct(*(m[x].alias(x) for x in names), failed.alias("base_failed"), (~failed & ~depleted).alias("kept"))
-    return joined.withColumn(into, quality).drop("_measures", "_host", "_text_key", "_common")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in (into.lower(), clean.lower())]
+    return joined.select(*kept, F.col("clean").alias(clean), quality.alias(into))
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The documents that pass, without their boilerplate lines."""
-    assessed = assess_quality(docs, text, host, "_quality", "_clean").filter(F.col("_quality.kept"))
-    return assessed.withColumn(text, F.col("_clean")).drop("_quality", "_clean")
+    """The documents that pass :func:`assess_quality`, without their boilerplate lines.  Null texts fail."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"), F.col(host).alias("host"))
+    good = assess_quality(rows, "text", "host").filter("quality.kept")
+    return good.select(*((F.col("clean_text") if c == text else F.col("row")[c]).alias(c) for c in docs.columns))

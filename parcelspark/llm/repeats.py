@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.texts import per_text
+from parcelspark.llm.texts import is_marked, mark_digests, per_text
 from parcelspark.session import materialize
 
 #: Words of a removed passage at least; shorter repeats are phrases that texts may share by chance.
@@ -28,9 +28,6 @@ NEIGHBOURS = 15
 #: A digest takes in so many words at least, from before a shorter unit, as a few words recur anywhere by chance.
 LEAST_COMPARED = 7
 
-#: The last place in a bit array that tells which digests may repeat (16 MB).
-_MARKS = (1 << 27) - 1
-
 #: White space and punctuation.
 _BETWEEN = (
     r"\s\x00-/:-@\[-`{-\xa1\xa7\xab\xb6\xb7\xbb\xbf\u060c\u061b\u061f\u06d4\u0964\u0965"
@@ -102,18 +99,6 @@ def _digests(data: bytes) -> np.ndarray:
     return np.array(found, dtype=np.uint64).view(np.int64)
 
 
-def _marks(repeated: DataFrame) -> np.ndarray:
-    """A bit array of fixed size with a mark for each digest in the table: what has no mark there doesn't repeat."""
-    place = F.col("digest").bitwiseAND(F.lit(_MARKS))
-    blocks = repeated.groupBy(F.shiftright(place, 15).alias("block")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("marks")
-    )
-    bits = np.zeros((_MARKS + 1) >> 3, dtype=np.uint8)
-    for block, marks in blocks.collect():
-        bits[block << 12 : (block + 1) << 12] = np.frombuffer(marks, dtype=np.uint8)
-    return bits
-
-
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", into: str = "removed", least_words: int = PASSAGE_WORDS
 ) -> DataFrame:
@@ -130,11 +115,11 @@ def remove_repeats(
     place = F.struct("id", "version", F.col("pos").alias("unit")).alias("place")
     first = found.select(F.col("col").alias("digest"), place).groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     first = materialize(first.filter("n > 1").select("digest", "first"))
-    bits = _marks(first)
+    bits = mark_digests(first)
 
     def marked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         digests = _digests(data)
-        units = np.flatnonzero(bits[(digests & _MARKS) >> 3] >> (digests & 7).astype(np.uint8) & 1)
+        units = np.flatnonzero(is_marked(bits, digests))
         return units, digests[units]
 
     found = docs.filter(F.col(key).isNotNull()).select(*document, per_text(marked, "unit:array<int>,digest:array<long>")(F.col(text)).alias("found"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,48 @@ def broadcast_if_small(table: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
+#: The last place in a bit array that tells which digests a table may have (16 MB).
+LAST_MARK = (1 << 27) - 1
+
+
+def mark_digests(table: DataFrame, digest: str = "digest") -> np.ndarray:
+    """A bit array of fixed size with a mark for each digest in the table: what has no mark there isn't in it."""
+    place = F.col(digest).bitwiseAND(F.lit(LAST_MARK))
+    blocks = table.groupBy(F.shiftright(place, 15).alias("block")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("marks")
+    )
+    bits = np.zeros((LAST_MARK + 1) >> 3, dtype=np.uint8)
+    for block, marks in blocks.collect():
+        bits[block << 12 : (block + 1) << 12] = np.frombuffer(marks, dtype=np.uint8)
+    return bits
+
+
+def is_marked(bits: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Whether each digest (a signed number of 64 bits) has a mark."""
+    return (bits[(digests & LAST_MARK) >> 3] >> (digests & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def keys_of(*values: Column) -> list[Column]:
+    """Two hashes, ``key`` and ``key_2``, that stand for the values."""
+    return [F.xxhash64(*values).alias("key"), F.xxhash64(F.lit(1), *values).alias("key_2")]
+
+
+def join_few(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``found`` (one row for each pair of keys), null where it has none.
+
+    Only rows that may have a partner are shuffled, at any size of both; so ``rows`` are read twice.
+    """
+    bits = mark_digests(found, "key")
+
+    @F.pandas_udf("boolean")
+    def may_have(keys: pd.Series) -> pd.Series:
+        return pd.Series(is_marked(bits, keys.to_numpy()))
+
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema.fields if f.name not in ("key", "key_2")]
+    alone = rows.filter(~may_have("key")).select("*", *added)
+    return alone.unionByName(rows.filter(may_have("key")).join(found.hint("merge"), ["key", "key_2"], "left"))
+
+
 def code_points(data: bytes, positions: Iterable[int]) -> dict[int, int]:
     """For each byte position that starts a character, the number of code points before it."""
     found, before, last = {}, 0, 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelspark.llm.automaton import Scanner
 from parcelspark.llm.bpe import PIECE, Encoder, decode_texts, encode_texts, read_vocabulary
 from parcelspark.llm.credentials import RULES, find_secrets, redact_secrets
-from parcelspark.llm.decontaminate import find_contamination, remove_contaminated
+from parcelspark.llm.decontaminate import find_contamination, remove_contaminated, words_hit
 from parcelspark.llm.personal import BASE_KINDS, classify_spans, fit_model, propose_spans
 from parcelspark.llm.quality import assess_quality, keep_good
 from parcelspark.llm.texts import find_matches
@@ -111,12 +111,47 @@ def test_benchmark_passages(spark):
     ], "doc_id int, text string")
     found = {r.doc_id: [tuple(s) for s in r.contamination.spans] for r in find_contamination(docs, benchmark).collect()}
     assert found == {1: [("a", 1, 14)], 2: [], 3: [("b", 1, 3)], 4: [], 5: []}
-    in_blocks = find_contamination(docs, benchmark, block_chars=40).collect()
-    assert {r.doc_id: [tuple(s) for s in r.contamination.spans] for r in in_blocks} == found
     assert {r.doc_id for r in remove_contaminated(docs, benchmark).collect()} == {2, 4, 5}
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 5
 
 
+def shared_by_force(text, items):
+    """(n_words, n_hit, items) by comparing every window with every place of the text."""
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    hit, names = set(), set()
+    for name, item in items:
+        own = re.findall(r"[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), item or ""))
+        size = min(13, len(own))
+        windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else set()
+        for i in range(len(words) - size + 1):
+            if tuple(words[i : i + size]) in windows:
+                hit |= set(range(i, i + size))
+                names.add(name)
+    return len(words), len(hit), sorted(names)
+
+
+def test_contamination_equals_a_search_for_every_window(spark):
+    choose = random.Random(12)
+    vocabulary = ["a", "b", "é", "Straße", "x1", "the", "of", "日本"]
+    items = [(f"i{k}", " ".join(choose.choices(vocabulary, k=choose.choice([1, 3, 7, 12, 13, 14, 30, 60])))) for k in range(30)]
+    items = [(name, text) for name, text in items if len(text.split()) > 5] + [("empty", "--"), ("null", None), ("word", "needle")]
+    texts = [None, "", "...", "a needle, found"]
+    for _ in range(150):
+        words = choose.choices(vocabulary, k=choose.randint(0, 40))
+        for _ in range(choose.randint(0, 3)):
+            part = (choose.choice(items)[1] or "").split()
+            start = choose.randint(0, max(0, len(part) - 5)) if choose.random() < 0.7 else 0
+            words += [w.upper() if w.isascii() else w for w in part[start : start + choose.randint(5, 70)]] + choose.choices(vocabulary, k=2)
+        texts.append("".join(w + choose.choice([" ", ", ", "\n"]) for w in words))
+    rows = [(i, text, "kept") for i, text in enumerate(texts)] + [(0, texts[-1], "kept")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, key string")
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id string, text string"))
+    found = found.select("*", words_hit(F.col("contamination.spans")).alias("n_hit")).collect()
+    assert len(found) == len(rows) and all(r.key == "kept" for r in found)
+    for r in found:
+        assert (r.contamination.n_words, r.n_hit, sorted({s.item_id for s in r.contamination.spans})) == shared_by_force(r.text, items), r.text
+
+
 def test_quality_measures_and_boilerplate(spark):
     prose = lambda i: " ".join(f"word{chr(97 + i % 26)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(60))
     rows = [(i, prose(i) + "\nShare this page now", "host") for i in range(26)]
@@ -163,3 +198,16 @@ def test_places_of_many_matches(spark):
     for row in found.collect():
         text = texts[row.id]
         assert row.m is None if text is None else [tuple(m) for m in row.m] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_host", "_common", "key", "key_2", "row", "spans", "clean_text", "quality", "contamination", "host", "n"]
+    words = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, words, "a"), (None, words, None), (3, None, "a")], "doc_id int, text string, source string")
+    docs = docs.withColumns({name: F.lit(name) for name in names})
+    benchmark = spark.createDataFrame([("i", "something else")], "item_id string, text string")
+    for kept, expected in ((keep_good(docs), 2), (remove_contaminated(docs, benchmark), 3)):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and len(rows) == expected and all(r[name] == name for r in rows for name in names)
+    for empty in (keep_good(docs.limit(0)), remove_contaminated(docs.limit(0), benchmark), assess_quality(docs.limit(0))):
+        assert empty.count() == 0
