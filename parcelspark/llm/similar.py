@@ -19,9 +19,10 @@ from parcelspark.llm.components import connected_components
 from parcelspark.llm.texts import broadcast_if_small, per_text
 from parcelspark.session import materialize
 
-#: Bands of MinHash values, and values in each.  Two sets with a similarity of 0.85 share no band in one of
-#: 10 billion cases, two with 0.3 share one in 200.
-BANDS, ROWS = 72, 8
+#: MinHash values of a set, and how many of them form a band at most.
+VALUES, MOST_ROWS = 576, 8
+#: Two sets that are just similar enough share no band in at most this share of cases.
+MISSED = 2e-6
 #: A family with more shingles or sets than these is compared in parts, two at a time.
 PART_SHINGLES, PART_SETS = 400_000, 1_000
 #: Columns of the matrix that are multiplied at once.
@@ -29,8 +30,8 @@ COLUMNS = 4096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(20_177)
-_FACTORS = _RANDOM.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 1 << 31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _RANDOM.integers(0, 1 << 32, (VALUES, 1), dtype=np.uint32)
 
 
 def shingles(data: bytes, words: int) -> np.ndarray:
@@ -47,14 +48,21 @@ def shingles(data: bytes, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def bands(members: np.ndarray) -> np.ndarray:
-    """A hash for each band of MinHash values."""
+def rows_in_band(percent: int) -> int:
+    """The longest bands that still find sets with a similarity of ``percent``: longer ones gather fewer other sets."""
+    fitting = (rows for rows in range(MOST_ROWS, 1, -1) if (1 - (percent / 100) ** rows) ** (VALUES // rows) <= MISSED)
+    return next(fitting, 1)
+
+
+def bands(members: np.ndarray, rows: int) -> np.ndarray:
+    """A hash for each band of ``rows`` MinHash values."""
     short = (members >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
+    least = np.full(VALUES, 0xFFFFFFFF, dtype=np.uint32)
     for i in range(0, len(short), 256):
         np.minimum(least, (short[i : i + 256] * _FACTORS + _OFFSETS).min(axis=1), out=least)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+    count = VALUES // rows
+    keys = np.arange(count, dtype=np.uint64)
+    for column in least[: count * rows].reshape(count, rows).T:
         keys = (keys ^ column.astype(np.uint64)) * _MIX
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64)
@@ -108,9 +116,11 @@ def similar_documents(
     words end at ASCII white space and are lower-cased in A-Z.  A shorter text is one shingle.  A text without
     words, or a null one, links with nothing.  Rows that share a key count as one document.
     """
+    rows = rows_in_band(percent)
+
     def sketch(data: bytes) -> tuple[int, str | None, np.ndarray | None]:
         members = shingles(data, words)
-        return (len(members), xxhash.xxh3_128_hexdigest(members.tobytes()), bands(members)) if len(members) else (0, None, None)
+        return (len(members), xxhash.xxh3_128_hexdigest(members.tobytes()), bands(members, rows)) if len(members) else (0, None, None)
 
     sketches = docs.select(F.col(key).alias("id"), per_text(sketch, "size:long,set:string,bands:array<long>")(F.col(text)).alias("s"))
     sketches = materialize(sketches.select("id", "s.*"))

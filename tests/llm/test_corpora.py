@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.llm.chats import format_chats
 from parcelspark.llm.repeats import remove_repeats, units
-from parcelspark.llm.similar import keep_one_of_similar, similar_documents
+from parcelspark.llm.similar import keep_one_of_similar, rows_in_band, similar_documents
 from parcelspark.llm.warc import look_up, read_archives, write_archives
 
 
@@ -156,3 +156,15 @@ def test_archives_of_repeated_rows_and_rows_without_a_key(spark, tmp_path):
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
     found = [(r.page_id or 0, r.record_type, r.refers_to or 0) for r in read_archives(spark, folder).collect()]
     assert sorted(found) == [(0, "response", 0), (1, "response", 0), (1, "revisit", 2), (1, "revisit", 2), (2, "response", 0), (2, "response", 0)]
+
+
+def test_weak_links_are_found_too(spark):
+    assert [rows_in_band(p) for p in (90, 85, 80)] == [8, 8, 8]
+    # Made-up words: each even text shares 40 of 80 different words with the next one, a similarity of exactly 50 %.
+    texts = {}
+    for pair in range(300):
+        words = [f"w{pair}x{i}" for i in range(80)]
+        texts[2 * pair], texts[2 * pair + 1] = words[:60], words[20:]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_documents(docs, words=1, percent=50).collect()}
+    assert found == {i: i - i % 2 for i in texts}
