@@ -105,3 +105,13 @@ def test_accepted_reissue_counts_once(spark, small, tmp_path):
     assert sum(r.rows_removed for r in done) == sum(before.get(k, 0) for k in recorded)
     assert repairs.accept_reissues(spark, small, store=store).filter(F.col("status") == "replaced").isEmpty()
     assert lines() == after
+
+
+def test_last_passing_reissue_replaces_the_others(spark):
+    found = spark.createDataFrame([(p, "seur", i, "h") for p, i in (("a", "1"), ("b", "1"), ("c", "1"), ("d", "2"), ("e", "1"))],
+                                  "source_path string, carrier string, invoice_number string, file_hash string")
+    days = {"a": 5, "b": 7, "c": 7, "d": 1, "e": 9}
+    files = spark.createDataFrame([(p, datetime(2024, 1, d)) for p, d in days.items()], "source_path string, modified_at timestamp")
+    failed = spark.createDataFrame([("e",)], "source_path string")
+    got = {r.source_path: r.status for r in repairs._judged(found, failed, files).collect()}
+    assert got == {"a": "superseded", "b": "superseded", "c": "replaced", "d": "replaced", "e": "failed"}
