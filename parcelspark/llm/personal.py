@@ -1,8 +1,9 @@
 """Personal data in texts, found by labelers that vote and a classifier trained on their weighed votes.
 
-Patterns propose spans.  For each, three labelers vote yes, no or not at all: the rule of the pattern (check sums,
-ranges), a gazetteer (domains, country codes, given names) and the words before it.  Expectation-maximisation over
-the counts of equal votes estimates how reliable each labeler is and how likely each combination is personal data.
+Patterns propose spans.  For each, three labelers vote yes, no or not at all: the rule of its kind (check sums, ranges,
+the form of a name), a gazetteer (domains, country codes, given names) and the words before it.
+Expectation-maximisation over the counts of equal votes estimates how reliable each labeler is and how likely each
+combination is personal data.
 These likelihoods train a classifier of the spans' features.  All of it is SQL expressions and grouping; only counts
 of votes, whose number is fixed by the labelers, reach the driver.
 """
@@ -35,6 +36,16 @@ def _passes_luhn(value: Column) -> Column:
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
 
 
+#: Frequent given names in English, French, German and Spanish.
+GIVEN_NAMES = """
+    Alexander Alice Ana Andrea Andreas Anna Anne Antonio Barbara Carlos Carmen Charles Christine Claire Claudia Daniel
+    David Elena Elizabeth Emily Emma Eric Francisco François Hans Helen Isabel James Javier Jean Jennifer Jessica John
+    Jorge José Joseph Juan Julia Karen Karl Katharina Klaus Laura Linda Lisa Louis Lucas Lucía Luis Manuel Maria María
+    Marie Mark Martin Mary Matthew Michael Michel Miguel Monika Nancy Nicolas Olivia Pablo Patricia Paul Pedro Peter
+    Petra Philippe Pierre Richard Robert Sabine Sandra Sara Sarah Sophie Stefan Stephen Susan Thomas Ursula William
+""".split()
+
+
 @dataclass(frozen=True)
 class Kind:
     """A pattern with what its texts contain (``hint``), known values, and words that stand before it."""
@@ -55,24 +66,31 @@ KINDS = [
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "", r"^[3-6]", r"(?i)(card|visa|master|pay|tarjeta|karte|carte)"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
          r"(?i)(phone|tel|call|fax|mobile|móvil|handy)"),
-    Kind("local_phone", r"(?<![0-9+(). -])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])", "-", r"^\(?[2-9]",
-         r"(?i)(phone|tel|call|fax|mobile|móvil|handy)"),
-    Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", r"^(?!000|666|9)",
-         r"(?i)(ssn|social|security|\bid\b|passport)"),
+    Kind("local_phone", r"(?<![0-9+(.-])(?<![0-9)] )\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])", "-",
+         r"^\(?(?!800|833|844|855|866|877|888|900)", r"(?i)(phone|tel|call|fax|mobile|móvil|handy)"),
+    Kind("id_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-",
+         r"^(?!078-05-1120|123-45-6789|219-09-9999|987-65-432)", r"(?i)(ssn|social|security|\bid\b|passport)"),
     Kind("person", r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Sr|Sra|Mme)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?", " ",
-         r" (Anna|Ana|Carlos|David|Emma|Hans|James|Jean|John|José|Juan|Laura|Maria|María|Marie|Mary|Michael|Paul|Peter|Robert|Sarah|Thomas)\b",
-         r"(?i)(name|contact|dear|by|signed)"),
+         rf" ({'|'.join(GIVEN_NAMES)})\b", r"(?i)(name|contact|dear|by|signed)"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
 
 def _rule(kind: str, value: Column) -> Column:
+    """Whether ``value`` has the form of its kind; null where the form doesn't tell."""
     if kind == "ip":
         return value.rlike(rf"^{_BYTE}(\.{_BYTE}){{3}}$")
     if kind == "card":
         return _passes_luhn(value)
     if kind == "phone":
         return F.length(_digits(value)).between(9, 15)
+    if kind == "local_phone":  # no part begins with 0 or 1, or is a service number such as 911
+        return value.rlike(r"^\(?[2-9](?!11)[0-9]{2}\)?[ -][2-9](?!11)[0-9]{2}-")
+    if kind == "id_number":  # ranges that are never given out
+        return value.rlike("^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$")
+    if kind == "person":  # streets and days follow the same letters; a full stop or a second name marks a person
+        other = value.rlike(r" (Street|Road|Avenue|Suite|North|South|East|West|[A-Z][a-z]+day)\b")
+        return F.when(other, False).when(value.rlike(r"\. | \p{Lu}\p{Ll}+ \p{Lu}"), True)
     return F.lit(True)
 
 
@@ -87,7 +105,7 @@ def _labelled(whole: Column, number: int, kind: Kind) -> Callable[[Column], Colu
         before = F.substring(whole, F.greatest(F.lit(1), s.start - 29), F.least(s.start, F.lit(30)))
         valid = _rule(kind.name, s.value)
         votes = F.array(
-            _vote(valid & F.lit(kind.name in BASE_KINDS), ~valid),
+            _vote(valid, ~valid),
             _vote(s.value.rlike(kind.known), F.lit(kind.name != "person")),
             _vote(before.rlike(kind.context), before.rlike(r"(?i)(version|isbn|order|no\.|#) *$")),
         )
@@ -127,7 +145,7 @@ def fit_model(proposed: DataFrame, spans: str = "proposed", rounds: int = 50) ->
     Without any proposed span the labelers count as equally reliable.
     """
     counts = proposed.select(F.explode(spans).alias("s")).groupBy("s.kind", "s.votes").count().collect()
-    rows = [(r.kind, list(r.votes), r["count"]) for r in counts]  # at most 27 for each kind
+    rows = sorted((r.kind, list(r.votes), r["count"]) for r in counts)  # at most 27 for each kind
     reliability, share = [0.9, 0.7, 0.7], defaultdict(lambda: 0.5)
     likely = [0.5] * len(rows)
     for _ in range(rounds):

@@ -192,6 +192,27 @@ def test_persons_with_any_title_are_proposed(spark):
         1: [("person", 0, 9)], 2: [("person", 0, 10)]}
 
 
+def test_classifier_tells_held_out_spans_of_each_kind(spark):
+    """Made-up numbers and people: the model is fitted on one half of the texts and judged on the other."""
+    choose = random.Random(5)
+    lead = {True: ["Please call ", "Contact: ", "My name is ", "Signed, ", ""], False: ["order no. ", "version ", "part # ", "ISBN "]}
+    rows = []
+    for i in range(800):
+        real, n = i % 2 == 0, choose.randint(1000, 9999)
+        span = choose.choice([
+            f"{choose.choice([212, 415, 650])}-{choose.randint(220, 899)}-{n}" if real else f"{choose.choice([100, 911, 800])}-{choose.choice([100, 911])}-{n}",
+            f"{choose.randint(100, 600)}-{choose.randint(10, 99)}-{n}" if real else f"{choose.choice(['000', '666', '912'])}-00-{n}",
+            f"Dr. {choose.choice(['Anna', 'Paul', 'Ingrid'])} {choose.choice(['Jones', 'Weber'])}" if real else f"Dr {choose.choice(['West', 'Monday', 'Suite'])}",
+        ])
+        rows.append((i, f"{choose.choice(lead[real])}{span} and more"))
+    proposed = propose_spans(spark.createDataFrame(rows, "doc_id int, text string"))
+    model = fit_model(proposed.filter("doc_id % 4 < 2"))
+    assert model == fit_model(proposed.filter("doc_id % 4 < 2").repartition(5))
+    found = classify_spans(proposed.filter("doc_id % 4 >= 2"), model).collect()
+    right = [bool(r.personal) == (r.doc_id % 2 == 0) for r in found]
+    assert len(right) == 400 and all(r.proposed for r in found) and sum(right) > 0.9 * len(right)
+
+
 def test_places_of_many_matches(spark):
     texts = ["é ".join(f"ab{i}x" for i in range(n)) for n in (2500, 1000, 1)] + ["", None]
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string").select("id", find_matches(F.col("text"), "[0-9]+").alias("m"))
