@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from parcelspark.llm.bpe import Encoder, shared_encoder
 
 EDITS = "array<struct<start:int,end:int,replacement:string>>"
+#: The leaves of a text's tree: how many characters and tokens each segment has.
+SEGMENTS = "struct<chars:array<int>,tokens:array<int>>"
 
 #: Characters of a segment at least, but for the last one of a text.
 SEGMENT = 200
@@ -33,16 +35,23 @@ def segments(text: str) -> list[str]:
 class CountTree:
     """The segments of a text under a tree of sums: characters and tokens of each half, down to single segments.
 
-    An edit joins the segments it touches into one leaf, so the tree keeps its shape.
+    An edit joins the segments it touches into one leaf, so the tree keeps its shape.  With ``known``, the characters
+    and tokens of each segment, nothing is encoded; it is passed over if it has another length than ``text``.
     """
 
-    def __init__(self, text: str, encoder: Encoder):
+    def __init__(self, text: str, encoder: Encoder, known: tuple[np.ndarray, np.ndarray] | None = None):
         self.encoder = encoder
-        self.leaves = segments(text)
+        self.encoded = 0  # characters encoded again because of edits
+        if known and len(known[0]) == len(known[1]) > 0 and known[0].sum() == len(text):
+            ends = np.cumsum(known[0])
+            self.leaves = [text[end - size : end] for end, size in zip(ends.tolist(), known[0].tolist())]
+            tokens = known[1]
+        else:
+            self.leaves = segments(text)
+            tokens = (len(encoder.encode(segment)) // 4 for segment in self.leaves)
         self.width = 1 << (len(self.leaves) - 1).bit_length()
         self.chars = self._sums(map(len, self.leaves))
-        self.tokens = self._sums(len(encoder.encode(segment)) // 4 for segment in self.leaves)
-        self.encoded = 0  # characters encoded again because of edits
+        self.tokens = self._sums(tokens)
 
     def _sums(self, of_leaves: Iterable[int]) -> np.ndarray:
         width = self.width
@@ -57,6 +66,12 @@ class CountTree:
     def total(self) -> int:
         return int(self.tokens[1])
 
+    def known(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters and tokens of each segment, to build the tree from again; segments without text are left out."""
+        leaves = slice(self.width, self.width + len(self.leaves))
+        filled = self.chars[leaves] > 0
+        return self.chars[leaves][filled].astype(np.int32), self.tokens[leaves][filled].astype(np.int32)
+
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds the character at ``position`` of a text that isn't empty, and where it starts."""
         i, start = 1, 0
@@ -97,8 +112,14 @@ class CountTree:
         self.encoded += len(new)
 
 
-def count_tokens(docs: DataFrame, vocabulary: bytes, text: str = "text", edits: str = "edits") -> DataFrame:
-    """``docs`` with ``n_tokens``, ``n_tokens_edited`` and ``n_chars_encoded`` for the edits of each text.
+def count_tokens(
+    docs: DataFrame, vocabulary: bytes, text: str = "text", edits: str = "edits", segments: str | None = None
+) -> DataFrame:
+    """``docs`` with the token counts of each text before and after its edits, and what a next round of edits needs.
+
+    Adds ``n_tokens``, ``n_tokens_edited``, ``n_chars_encoded`` (again, because of the edits), ``edited`` (the text after
+    them) and ``segments`` (the tree of that text).  Count again with ``text="edited"`` and ``segments="segments"``, and only the places of the
+    new edits are encoded.  A null tree, or one of a text with another length, is built anew.
 
     ``edits`` is an array of (start, end, replacement) in code points of the text as it was.  They apply from the
     last to the first, so that none moves another; one that overlaps a later one is left out, as is one with a
@@ -106,10 +127,11 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, text: str = "text", edits:
     already have these names are replaced.
     """
 
-    def counts(texts: pd.Series, changes: pd.Series) -> pd.DataFrame:
+    def counts(texts: pd.Series, changes: pd.Series, chars: pd.Series, tokens: pd.Series) -> pd.DataFrame:
         encoder, rows = shared_encoder(vocabulary), []
-        for data, edits_of_text in zip(texts, changes):
-            tree = CountTree((data or b"").decode("utf-8", "replace"), encoder)
+        for data, edits_of_text, *known in zip(texts, changes, chars, tokens):
+            usable = all(part is not None and part.dtype.kind == "i" for part in known)  # floats stand for nulls
+            tree = CountTree((data or b"").decode("utf-8", "replace"), encoder, tuple(known) if usable else None)
             before, limit = tree.total, None
             wanted = [e for e in (edits_of_text if edits_of_text is not None else []) if e is not None]
             wanted = [e for e in wanted if not pd.isna(e["start"]) and not pd.isna(e["end"])]
@@ -117,9 +139,16 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, text: str = "text", edits:
                 if limit is None or e["end"] <= limit:
                     tree.edit(int(e["start"]), int(e["end"]), e["replacement"] or "")
                     limit = e["start"]
-            rows.append((before, tree.total, tree.encoded))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_tokens_edited", "n_chars_encoded"])
-
-    udf = F.pandas_udf(counts, "n_tokens:long,n_tokens_edited:long,n_chars_encoded:long")
-    counted = docs.withColumn("_counts", udf(F.col(text).cast("binary"), F.col(edits).cast(EDITS)))
-    return counted.withColumns({c: F.col("_counts")[c] for c in ("n_tokens", "n_tokens_edited", "n_chars_encoded")}).drop("_counts")
+            rows.append((before, tree.total, tree.encoded, "".join(tree.leaves), *tree.known()))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_tokens_edited", "n_chars_encoded", "edited", "chars", "tokens"])
+
+    known = F.col(segments).cast(SEGMENTS) if segments else F.lit(None).cast(SEGMENTS)
+    udf = F.pandas_udf(
+        counts, "n_tokens:long,n_tokens_edited:long,n_chars_encoded:long,edited:string,chars:array<int>,tokens:array<int>"
+    )
+    values = udf(F.col(text).cast("binary"), F.col(edits).cast(EDITS), known.chars, known.tokens)
+    name = "_".join(["counts", *docs.columns])  # longer than any other name
+    found = F.col(f"`{name.replace('`', '``')}`")
+    added = {c: found[c] for c in ("n_tokens", "n_tokens_edited", "n_chars_encoded", "edited")}
+    added["segments"] = F.struct(found.chars.alias("chars"), found.tokens.alias("tokens"))
+    return docs.withColumn(name, values).withColumns(added).drop(name)

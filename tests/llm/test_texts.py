@@ -93,6 +93,31 @@ def test_counts_after_edits_equal_new_counts(encoder, monkeypatch):
             tree.edit(start, end, new)
             text = text[:start] + new + text[end:]
             assert tree.total == len(encoder.encode(text)) // 4
+            if choose.random() < 0.5:
+                tree = CountTree(text, encoder if not text else None, tree.known())  # nothing to encode
+                tree.encoder = encoder
+
+
+def test_later_edits_count_from_the_kept_trees(spark, vocabulary, encoder):
+    choose = random.Random(8)
+    texts = {i: " ".join(choose.choice(["one", "größer", "12,5", "\n\n", "end."]) for _ in range(n)) for i, n in enumerate([0, 1, 40, 3000, 20_000])}
+    edits = "array<struct<start:int,end:int,replacement:string>>"
+    docs = spark.createDataFrame([*texts.items(), (9, None)], "id int, text string")
+    first = count_tokens(docs.withColumn("edits", F.expr(f"cast(array((3, 9, 'two')) as {edits})")), vocabulary)
+    again = first.withColumn("edits", F.expr(f"cast(array((50, 50, ' new'), (100, 120, null)) as {edits})"))
+    rows = count_tokens(again, vocabulary, text="edited", segments="segments").collect()
+    assert len(rows) == 6
+    for r in rows:
+        text = texts.get(r.id, "")
+        text = text[:3] + "two" + text[9:]
+        expected = text[:50] + " new" + text[50:100] + text[120:]
+        assert r.edited == expected and r.n_tokens == len(encoder.encode(text)) // 4
+        assert r.n_tokens_edited == len(encoder.encode(expected)) // 4 == sum(r.segments.tokens)
+        assert r.n_chars_encoded < 2000
+    one = spark.createDataFrame([("another text", None)], "text string, edits string").withColumn("edits", F.lit(None))
+    for tree, expected in (("array(12), array(99)", 99), ("array(11), array(99)", 2), ("array(12), array(null)", 2), ("null, null", 2)):
+        known = one.withColumn("tree", F.expr(f"struct({tree})")).withColumn("_counts", F.lit("kept"))
+        assert [(r.n_tokens, r._counts) for r in count_tokens(known, vocabulary, segments="tree").collect()] == [(expected, "kept")]
 
 
 def test_edits_that_overlap_or_lack_a_place_are_left_out(spark, vocabulary):
