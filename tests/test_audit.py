@@ -1,6 +1,7 @@
 """Tariff audit: band pricing, verdicts and weight checks on rows built here,
 and the whole audit against a plain-Python re-computation on the small tables."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -27,27 +28,51 @@ def test_band_price_and_overweight_rule(spark):
     assert "corto" in card
 
 
-def test_national_verdicts(spark):
-    # Rates 3.00 and 4.00 for two zones; billed carriage varies.
-    cards = spark.createDataFrame(
-        [("S-24", "a", "band", 5.0, 3.0), ("S-24", "b", "band", 5.0, 4.0)],
-        "service string, zone string, kind string, max_kg double, price double")
-    cards = cards.select("*", F.lit(None).cast("double").alias("per_kg"), F.lit(None).cast("double").alias("from_kg"))
-    orders = spark.createDataFrame([(f"o{i}", b) for i, b in enumerate([3.01, 3.40, 4.50, 2.50])],
-                                   "order_id string, billed double")
-    c = AU.card_by_service(cards)
-    priced = orders.select("*", F.lit("S-24").alias("service")).join(c, "service").select(
-        "order_id", "billed", F.transform(F.array(F.lit("a"), F.lit("b")),
-                                          lambda z: AU._price(F.try_element_at(F.col("card"), z), F.lit(1.0),
-                                                              F.lit(True))["rate"]).alias("rates"))
-    got = {r.order_id: r for r in priced.collect()}
-    for oid, expect in [("o0", "OK"), ("o1", "MISMATCH"), ("o2", "OVERCHARGE"), ("o3", "UNDERCHARGE")]:
-        rates = got[oid].rates
-        billed = got[oid].billed
-        match = next((x for x in rates if abs(billed - x) <= AU.TOLERANCE), None)
-        verdict = "OK" if match is not None else (
-            "OVERCHARGE" if billed > max(rates) else "UNDERCHARGE" if billed < min(rates) else "MISMATCH")
-        assert verdict == expect
+def test_verdicts_fuel_and_comparison(spark):
+    # Made-up cards: four mainland rates from 3.00 to 5.00, one for the Balearic islands, and one country by the kilogram.
+    bands = [("S-24", zone, "band", 5.0, price) for zone, price in
+             [("area_bcn", 3.0), ("corto", 4.0), ("medio", 4.0), ("largo", 5.0), ("baleares", 7.0)]] + [("CLS", "FRANCIA", "band", 10.0, 12.0)]
+    cards = spark.createDataFrame([(*b, None, None) for b in bands] + [("CLS", "FRANCIA", "over", None, None, 1.0, None)],
+                                  "service string, zone string, kind string, max_kg double, price double, per_kg double, from_kg double")
+    lookup = spark.createDataFrame([("F1", None, None, "FRANCIA"), ("I1", None, None, "ITALIA")],
+                                   "code string, province string, community string, country string")
+    day = dt.datetime(2024, 1, 3)
+    fuel = spark.createDataFrame([(1, dt.date(2024, 1, 1), dt.date(2024, 1, 7), 0.05, 0.10), (2, dt.date(2024, 1, 3), dt.date(2024, 1, 9), 0.5, 0.5)],
+                                 "table_order long, period_start date, period_end date, national double, international double")
+    # reference, service, destination, postcode, weight, carriage, fuel, remote areas, client
+    billed = [("o1", "S-24", None, "28001", 1.0, 3.01, 0.15, None, "c1"), ("o2", "s-24", None, "28001", 1.0, 3.40, 0.17, None, "c1"),
+              ("o3", "S-24", None, "28001", 1.0, 5.50, 0.50, 0.5, "c1"), ("o4", "S-24", None, "28001", 1.0, 2.50, 0.13, None, "c1"),
+              ("o5", "S-24", None, "07001", 1.0, 8.00, 0.40, None, "c1"), ("o6", "CLS", "f1", None, 12.2, 15.00, 1.50, None, "c2"),
+              ("o8", "X", None, "28001", 1.0, 1.00, 0.00, None, "c2"), ("o9", "CLS", "I1", None, 1.0, 1.00, 0.10, None, "c2"),
+              ("o10", "S-24", None, "28001", 0.0, 1.00, 0.00, None, "c2")]
+    lines = spark.createDataFrame(
+        [(ref, "f", i, "inv", service, to, code, kg, None, carriage, carriage, charge, remote, None, day, day, client)
+         for i, (ref, service, to, code, kg, carriage, charge, remote, client) in enumerate(billed)],
+        "referencia string, source_path string, row_no long, numero_factura string, servicio string, destino string, c_postal_destinatario string, "
+        "peso double, peso_volumetrico double, portes double, importe_facturado double, cargo_combustible double, zonas_remotas double, "
+        "reexpedicion_especial double, fecha_servicio timestamp_ntz, fecha_factura timestamp_ntz, codigo_cliente_consolidado string")
+    orders = spark.createDataFrame([(f" o{i}", "t", 0.3 if i == 2 else 1.0, 20.0, i) for i in range(1, 11)],
+                                   "order_id string, tracking string, declared_weight double, carrier_total double, table_order long")
+    audited = AU.audit(orders, lines, lookup, cards, fuel).cache()
+    mainland = "area_bcn/corto/medio/largo"
+    assert {r.order_id: (r.verdict, r.zone_or_country, r.expected_portes, r["diff"], r.note) for r in audited.collect()} == {
+        "o1": ("OK", mainland, "3.00", 0.01, ""), "o2": ("MISMATCH", mainland, "3.00-5.00", 0.4, ""),
+        "o3": ("OVERCHARGE", mainland, "3.00-5.00", 0.5, ""), "o4": ("UNDERCHARGE", mainland, "3.00-5.00", -0.5, ""),
+        "o5": ("OVERCHARGE", "baleares", "7.00", 1.0, ""), "o6": ("OK", "FRANCIA", "15.00", 0.0, "heavy-approx"),
+        "o7": ("UNVERIFIED", None, None, None, "order not in the invoice data"), "o8": ("UNVERIFIED", None, None, None, "service not modelled"),
+        "o9": ("UNVERIFIED", None, None, None, "country not in tariff"), "o10": ("UNVERIFIED", None, None, None, "no weight available")}
+    assert {r.order_id: (r.fuel_verdict, r.expected_fuel, r.fuel_diff, r.cost_diff) for r in audited.collect()} == {
+        "o1": ("OK", 0.15, 0.0, 0.01), "o2": ("OK", 0.17, 0.0, 0.4), "o3": ("MISMATCH", 0.3, 0.2, 0.7), "o4": ("OK", 0.13, 0.0, -0.5),
+        "o5": ("OK", 0.4, 0.0, 1.0), "o6": ("OK", 1.5, 0.0, 0.0), "o7": ("NO-INVOICE", None, None, None), "o8": ("NO-INDEX", None, None, None),
+        "o9": ("OK", 0.1, 0.0, 0.0), "o10": ("NO-INDEX", None, None, None)}
+    compared = {r.order_id: tuple(r)[2:] for r in AU.comparison(orders, audited).collect()}
+    assert compared["o2"] == (19.6, 0.4, "MISMATCH", "Tarifa base; Peso")
+    assert compared["o3"] == (19.3, 0.7, "OVERCHARGE", "Tarifa base; Combustible")
+    assert compared["o7"] == (None, None, "UNVERIFIED", "") and compared["o6"] == (20.0, 0.0, "OK", "Peso")
+    clients = {(r.client, r.invoice_month): [r.orders, r.overcharges, r.fuel_mismatches, r.overcharge_eur and round(r.overcharge_eur, 6),
+                                             round(r.combined_gap, 6)] for r in AU.overcharge_by_client(audited).collect()}
+    assert clients == {("c1", "2024-01"): [5, 2, 1, 1.9, 1.61], ("c2", "2024-01"): [4, 0, 0, None, 0.0]}
+    audited.unpersist()
 
 
 def test_weight_check_examples(spark):

@@ -87,3 +87,64 @@ def test_repeated_positions_count_once(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")],
                                "source_path string, row_no bigint, v string")
     assert I.distinct_positions(df).count() == 3
+
+
+def typed(spark, schema, **values):
+    """One row with the given values, null elsewhere."""
+    names = [part.split()[0] for part in schema.split(", ")]
+    return spark.createDataFrame([tuple(values.get(n) for n in names)], schema)
+
+
+def costs(row):
+    return tuple(None if v is None else round(v, 6) for v in (row.base_cost, row.fuel_surcharge, row.other_surcharges, row.total_net))
+
+
+SEUR = ("source_path string, tipo_linea string, numero_factura string, fecha_factura timestamp_ntz, numero_expedicion string, "
+        "fecha_servicio timestamp_ntz, referencia string, nombre_completo_servicio string, destino string, bultos long, peso double, "
+        "portes double, importe_facturado double, cargo_combustible double, " + ", ".join(f"{c} double" for c in C.SEUR_OTHER_CHARGES))
+
+
+def test_seur_carriage_is_the_rest_of_the_total_where_it_is_missing(spark):
+    lookup = spark.createDataFrame([("28", "MADRID", "MADRID", "FRANCIA")], "code string, province string, community string, country string")
+    day = dt.datetime(2024, 3, 5)
+    line = dict(source_path="f", numero_factura="i", numero_expedicion="e", fecha_servicio=day, destino=" 28", bultos=2,
+                nombre_completo_servicio="Gran Palet", importe_facturado=20.0, cargo_combustible=2.0, seguro=1.5, descuentos=-0.5)
+    lines = typed(spark, SEUR, **line).union(typed(spark, SEUR, **line | {"portes": 9.0, "destino": "p2", "tipo_linea": "VENTA"}))
+    first, second = C.normalize_seur(lines, lookup).orderBy("base_cost", ascending=False).collect()
+    assert costs(first) == (17.0, 2.0, 1.0, 20.0) and costs(second) == (9.0, 2.0, 1.0, 20.0)
+    assert (first.destination_country, first.service_class, first.year, first.month, first.reject_reason) == ("FR", "pallet", 2024, 3, None)
+    assert (second.destination_country, second.reject_reason) == ("PT", "Tipo Línea = VENTA")
+
+
+def test_postal_parcels_take_the_invoice_from_the_file_name(spark):
+    schema = ("source_path string, f_albaran timestamp_ntz, n_envio string, f_admision timestamp_ntz, referencia string, producto string, "
+              "bultos long, peso_kilos double, country_iso string, porte double, suplemento_combustible double, g_reembolso double, "
+              "seguros double, entrega_sabado double, imp_total double")
+    row = C.normalize_correos(typed(spark, schema, source_path="archive/correos/a b.xls", n_envio="n", f_admision=dt.datetime(2024, 1, 2), bultos=1,
+                                    country_iso="PT", porte=5.0, g_reembolso=1.0, entrega_sabado=2.0, imp_total=8.0)).first()
+    assert (row.invoice_id, row.source_file, row.service_class) == ("a b.xls", "archive/correos/a b.xls", "parcel")
+    assert costs(row) == (5.0, None, 3.0, 8.0) and (row.origin_country, row.destination_country, row.currency) == ("ES", "PT", "EUR")
+
+
+def test_pounds_become_kilograms_and_totals_are_added_up(spark):
+    schema = ("source_path string, account_no string, ship_date timestamp_ntz, tracking_no string, reference_number string, service_type string, "
+              "package_count long, package_weight_sum double, total_weight double, origin_country string, destination_country string, "
+              "est_transportation_charges double, est_other_charges double, insurance double")
+    line = dict(source_path="f", tracking_no="t", ship_date=dt.datetime(2024, 1, 2), service_type="LTL", total_weight=10.0,
+                origin_country="United States", destination_country="Spain", est_transportation_charges=30.0, insurance=2.0)
+    row = C.normalize_wwex(typed(spark, schema, **line)).first()
+    assert costs(row) == (30.0, None, 2.0, 32.0) and (row.bultos_count, row.service_class, row.currency) == (1, "freight", "USD")
+    assert abs(row.weight_kg - 4.5359237) < 1e-3 and (row.origin_country, row.destination_country) == ("US", "ES")
+    packages = C.normalize_wwex(typed(spark, schema, **line | {"package_weight_sum": 20.0, "est_transportation_charges": None})).first()
+    assert abs(packages.weight_kg - 9.0718474) < 1e-3 and costs(packages) == (None, None, 2.0, 2.0)
+
+
+def test_dockets_need_a_whole_number_of_items(spark):
+    schema = ("source_path string, document_number string, invoice_date timestamp_ntz, docket_number string, posting_date timestamp_ntz, "
+              "senders_ref string, service string, quantity double, weight_kg double, net_value double")
+    line = dict(source_path="f", document_number="i", docket_number="d", posting_date=dt.datetime(2024, 1, 2), service="Large Letter", net_value=3.0)
+    found = [C.normalize_royalmail(typed(spark, schema, **line | {"quantity": q})).first() for q in (12.0, 1.5)]
+    assert [(r.bultos_count, r.reject_reason) for r in found] == [(12, None), (None, "bultos_count < 1")]
+    assert costs(found[0]) == (3.0, None, None, 3.0) and (found[0].service_class, found[0].currency) == ("letter", "GBP")
+    same = C.normalize_royalmail(typed(spark, schema, **line))
+    assert C.union_carriers([same, same, same.select(*reversed(same.columns))]).distinct().count() == 1  # columns go by name
