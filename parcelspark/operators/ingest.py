@@ -74,8 +74,11 @@ def _extra_problems(per_file: DataFrame, checks: list[tuple[str, str, Column]])
 
 
 def finish(carrier: str, typed: DataFrame, violations: DataFrame) -> Ingested:
-    """Split off the files with violations: lines of the others, and one failure row per failing file."""
-    failures = Q.failures_from(violations, carrier)
+    """Split off the files with violations: lines of the others, and one failure row per failing file.
+
+    The failures are kept, so that whoever reads the lines doesn't check all files again.
+    """
+    failures = keep(Q.failures_from(violations, carrier))
     passing = typed.join(failures.select("source_path"), "source_path", "left_anti")
     return Ingested(passing, failures)
 
