@@ -12,7 +12,7 @@ from parcelspark.llm.decontaminate import find_contamination, is_contaminated, w
 from parcelspark.llm.personal import BASE_KINDS, KINDS, classify_spans, fit_model, propose_spans
 from parcelspark.llm.quality import assess_quality
 from parcelspark.llm.repeats import remove_repeats
-from parcelspark.llm.shards import shuffle_into_shards
+from parcelspark.llm.shards import write_shards
 from parcelspark.llm.similar import similar_documents
 from parcelspark.llm.texts import find_matches, span_report
 from parcelspark.llm.token_counts import count_tokens
@@ -110,11 +110,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """The place of each document in a uniform shuffle into shards with equally many rows."""
+    """Write all documents, with their texts, into equally many rows a shard, and list the place of each."""
+    written = write_shards(read(spark, data_dir, "documents"), new_run_dir(spark, "shards"), shards)
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    docs = read(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
-    )
-    return shuffle_into_shards(docs, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    return written.select(
+        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -119,3 +119,14 @@ def shuffle_into_shards(
         F.floor(F.col("part") / parts_of_one).cast("int").alias(shard),
         ((F.col("part") % parts_of_one).cast("long") * together + F.col("at")).alias(slot),
     )
+
+
+def write_shards(rows: DataFrame, folder: str, shards: int, seed: int = 0) -> DataFrame:
+    """Write whole ``rows`` as Parquet into one subfolder per shard of a uniform shuffle, and return what was written.
+
+    Rows carry their ``slot``, by which each file is sorted.
+    """
+    placed = shuffle_into_shards(rows, shards, seed)
+    ordered = placed.sortWithinPartitions("shard", "slot")
+    ordered.write.mode("errorifexists").partitionBy("shard").option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(placed.schema).parquet(folder)

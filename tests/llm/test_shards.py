@@ -4,7 +4,8 @@ from collections import Counter
 
 import numpy as np
 
-from parcelspark.llm.shards import draw_hypergeometric, rows_to_parts, shuffle_into_shards
+from parcelspark.llm.jobs import shard_documents
+from parcelspark.llm.shards import draw_hypergeometric, rows_to_parts, shuffle_into_shards, write_shards
 
 
 def test_draws_have_the_exact_chances():
@@ -41,6 +42,24 @@ def test_shards_are_equal_and_complete(spark):
     assert shuffle_into_shards(rows, 4, seed=1, parts=3).collect() != found
 
 
+def test_whole_rows_are_written(spark, tmp_path):
+    rows = spark.range(0, 50, 1, 3).selectExpr("id", "if(id = 7, null, concat('text ', id % 5)) as text")
+    found = write_shards(rows, str(tmp_path / "shards"), 4)
+    assert sorted((r.id, r.text) for r in found.collect()) == [(r.id, r.text) for r in rows.collect()]
+    for shard in range(4):
+        stored = spark.read.parquet(str(tmp_path / "shards" / f"shard={shard}")).collect()
+        assert sorted(r.slot for r in stored) == list(range(13 if shard < 2 else 12))
+    assert write_shards(rows.limit(0), str(tmp_path / "none"), 4).count() == 0
+
+
+def test_documents_are_stored_with_their_texts(spark, tmp_path):
+    spark.sql("select 'a' as doc_id, 'é' as text union all select 'b', null").write.parquet(str(tmp_path / "documents.parquet"))
+    listed = shard_documents(spark, str(tmp_path), shards=2)
+    assert sorted((r.doc_id, r.size, r.slot) for r in listed.collect()) == [("a", 3, 0), ("b", 1, 0)]
+    stored = spark.read.parquet(*{name.rsplit("/shard=", 1)[0] for name in listed.inputFiles()})
+    assert {(r.doc_id, r.text) for r in stored.collect()} == {("a", "é"), ("b", None)}
+
+
 def test_small_tables(spark):
     assert shuffle_into_shards(spark.range(0), 3).count() == 0
     assert sorted(r.shard for r in shuffle_into_shards(spark.range(2), 3).collect()) == [0, 1]
