@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.operators import archive as A
 from parcelspark.operators import ledger as L
+from parcelspark.operators import ingest
 from parcelspark.operators.ingest import distinct_positions
 from parcelspark.operators.quality import drift_problems
 from parcelspark.operators.ranks import number_rows
@@ -122,3 +123,18 @@ def test_repeated_positions_of_a_stored_table_count_once(spark, tmp_path):
         rows.write.mode("append").parquet(str(tmp_path / "lines"))
     stored = spark.read.parquet(str(tmp_path / "lines"))
     assert stored.count() == 9 and sorted(map(tuple, distinct_positions(stored).collect())) == [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")]
+
+
+def test_rows_of_a_large_table_stay_where_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "SMALL_TABLE_BYTES", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(20).selectExpr("concat('f', id % 2) as source_path", "id % 18 as row_no", "'x' as v")
+        rows.write.parquet(str(tmp_path / "lines"))
+        kept = distinct_positions(spark.read.parquet(str(tmp_path / "lines")))
+        assert kept.count() == 18
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
