@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from parcelspark.operators import archive as A
 from parcelspark.operators import ledger as L
 from parcelspark.operators import ingest
-from parcelspark.operators.ingest import distinct_positions
+from parcelspark.operators.ingest import distinct_positions, type_correos
 from parcelspark.operators.quality import drift_problems
 from parcelspark.operators.ranks import number_rows
 from parcelspark.plans import archive, build, feeds
@@ -138,3 +138,10 @@ def test_rows_of_a_large_table_stay_where_they_are(spark, tmp_path, monkeypatch)
         assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_values_of_a_file_are_joined_without_a_shuffle(spark, small, monkeypatch):
+    monkeypatch.setattr(ingest, "SMALL_TABLE_BYTES", 0)
+    lines = type_correos(spark.read.parquet(f"{small}/correos_shipments.parquet"))
+    assert lines.filter("invoice_number is not null").count() > 0
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
