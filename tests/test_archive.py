@@ -145,3 +145,8 @@ def test_values_of_a_file_are_joined_without_a_shuffle(spark, small, monkeypatch
     lines = type_correos(spark.read.parquet(f"{small}/correos_shipments.parquet"))
     assert lines.filter("invoice_number is not null").count() > 0
     assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_overlap_guard_types_the_lines_once(spark, small):
+    read = archive.guard_invoice_overlap(spark, small).inputFiles()
+    assert read and not any("seur_lines" in name for name in read)
