@@ -147,6 +147,13 @@ def test_values_of_a_file_are_joined_without_a_shuffle(spark, small, monkeypatch
     assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_charges_are_looked_for_once(spark, small, monkeypatch):
+    calls = []
+    monkeypatch.setattr(ingest, "distinct_positions", lambda df: calls.append(df) or distinct_positions(df))
+    assert ingest.type_ups(spark.read.parquet(f"{small}/ups_charges.parquet")).filter("invoice_date is not null").count() > 0
+    assert len(calls) == 1
+
+
 def test_overlap_guard_types_the_lines_once(spark, small):
     read = archive.guard_invoice_overlap(spark, small).inputFiles()
     assert read and not any("seur_lines" in name for name in read)
