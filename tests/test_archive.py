@@ -154,6 +154,11 @@ def test_repeated_charges_are_looked_for_once(spark, small, monkeypatch):
     assert len(calls) == 1
 
 
+def test_clean_lines_of_a_whole_table_are_not_written(spark, small):
+    lines = build.ingested(spark, small, "seur").lines
+    assert any("seur_lines" in name for name in lines.inputFiles())
+
+
 def test_overlap_guard_types_the_lines_once(spark, small):
     read = archive.guard_invoice_overlap(spark, small).inputFiles()
     assert read and not any("seur_lines" in name for name in read)
