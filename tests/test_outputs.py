@@ -21,3 +21,12 @@ def test_every_country_value_has_one_row(spark, odd):
     rows = feeds.standardize_countries(spark, odd).collect()
     assert len({r.raw for r in rows}) == len(rows)
     assert {r.iso2 for r in rows if r.raw is None} == {None}
+
+
+def test_many_facts_are_sorted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(publish, "ROWS_A_TASK", 100)
+    facts = spark.range(2_000).selectExpr("date_add(date'2024-01-01', cast(id * 7 % 365 as int)) as posting_date", "'ups' as carrier",
+                                          "cast(id as string) as shipment_id")
+    ordered = publish.in_publish_order(facts)
+    rows = [tuple(r) for r in ordered.collect()]
+    assert ordered.rdd.getNumPartitions() == 20 and len(rows) == 2_000 and rows == sorted(rows)
