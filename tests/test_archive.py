@@ -11,6 +11,7 @@ from parcelspark.operators.ingest import distinct_positions, type_correos
 from parcelspark.operators.quality import drift_problems
 from parcelspark.operators.ranks import number_rows
 from parcelspark.plans import archive, build, feeds
+from parcelspark.sources.tables import of_files
 
 FILES = "source_path string, file_name string, carrier string"
 
@@ -159,6 +160,17 @@ def test_clean_lines_of_a_whole_table_are_not_written(spark, small):
     assert any("seur_lines" in name for name in lines.inputFiles())
 
 
+def test_lines_of_chosen_files_are_not_shuffled(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files = spark.read.parquet(f"{small}/ingest_ledger.parquet")
+        plan = of_files(spark.read.parquet(f"{small}/seur_lines.parquet"), files)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_overlap_guard_types_the_lines_once(spark, small):
     read = archive.guard_invoice_overlap(spark, small).inputFiles()
     assert read and not any("seur_lines" in name for name in read)
