@@ -96,6 +96,20 @@ def test_months_are_written_in_files_of_similar_size(spark, tmp_path):
     assert {r.period: r["count"] for r in spark.read.parquet(path).groupBy("period").count().collect()} == {"2024-01": 4_000, "2024-02": 10}
 
 
+def test_no_task_writes_many_months_at_once(spark, tmp_path):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = spark.range(60_000).select(F.lit("f").alias("source_path"), F.col("id").alias("row_no"),
+                                          F.concat(F.lit("2024-0"), F.col("id") % 6 + 1).alias("period"))
+        sinks.write_months(rows, str(tmp_path / "months"), rows_a_file=10_000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # The first number in a file's name is that of the task.
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)
+    assert [r["count"] for r in spark.read.parquet(str(tmp_path / "months")).groupBy(task).count().collect()] == [10_000] * 6
+
+
 def test_written_history_differs_only_by_files_not_recorded(spark, small):
     found = archive.reconcile_tables(spark, small)
     recorded = {r.source_path for r in spark.read.parquet(f"{small}/ingest_ledger.parquet").collect()}
