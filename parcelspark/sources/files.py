@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +106,9 @@ def _records(batches: Iterator[pd.DataFrame], separator: str | None, encoding: s
                 yield pd.DataFrame(rows, columns=columns)
 
 
+_RECORD = pa.schema({"path": pa.string(), "row_no": pa.int64(), "separator": pa.string(), "cells": pa.list_(pa.string())})
+
+
 def read_delimited(spark: SparkSession, root: str, pattern: str = "*.csv", separator: str | None = None,
                    encoding: str | None = None, has_header: bool = True) -> DataFrame:
     """Records of delimited files as (source_path, row_no, separator, cells array<string>).
@@ -115,8 +119,13 @@ def read_delimited(spark: SparkSession, root: str, pattern: str = "*.csv", separ
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(root)).select("path", "content")
-    records = files.mapInPandas(lambda batches: _records(batches, separator, encoding, int(has_header)),
-                                "path string, row_no bigint, separator string, cells array<string>")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow turns lists of cells into a column at once; a pandas function would have Spark convert them cell by cell.
+        for rows in _records((batch.to_pandas() for batch in batches), separator, encoding, int(has_header)):
+            yield pa.RecordBatch.from_pandas(rows, schema=_RECORD, preserve_index=False)
+
+    records = files.mapInArrow(read, "path string, row_no bigint, separator string, cells array<string>")
     return records.select(_relative(F.col("path"), root).alias("source_path"), "row_no", "separator", "cells")
 
 
